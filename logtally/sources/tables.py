@@ -47,8 +47,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_over_slots(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than the session has task slots.
+
+    Parsing a log line is CPU-bound, and one Parquet row group is read by one
+    task, so a small table stored as a few row groups would leave most cores
+    idle.  Large inputs already split into far more partitions than slots and
+    pass through unchanged, so the extra shuffle only ever moves small data.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, LOG_LINES)
+    """The raw lines table, spread over all task slots when it is small."""
+    return spread_over_slots(read_table(spark, data_dir, LOG_LINES))
 
 
 def log_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,18 +72,20 @@ def heavy_hitter_clients(spark: SparkSession, data_dir: str, share: float = 0.01
     return per_client.filter(F.col("requests_estimate") >= F.lit(share) * total)
 
 
-def approx_distinct_clients(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Requests (exact) and a HyperLogLog++ estimate of distinct client
+def approx_distinct_clients(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Requests (exact) and an HLL sketch estimate of distinct client
     addresses per month and ontology of the main report.
 
-    ``rsd`` is the relative standard deviation of the sketch; at 0.01 the
-    estimate stays well within 5% of the exact count, with a fixed sketch of
-    a few kilobytes per group whatever the traffic.
+    Uses Spark's DataSketches HLL aggregate: with ``2^14`` buckets the
+    relative standard error is about 0.8%, so the estimate stays within 5% of
+    the exact count.  A partial sketch holds only the addresses its task saw
+    (a compact list while small, at most ``2^lg_config_k`` 4-bit buckets), so
+    the shuffle stays small even with many map tasks and groups.
     """
     rows = counted_rows(tables.log_lines(spark, data_dir), tables.ontologies(spark, data_dir))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(_client_or_null(), lg_config_k))
     return (rows.groupBy(*USAGE_KEYS)
-            .agg(F.count(F.lit(1)).alias("requests"),
-                 F.approx_count_distinct(_client_or_null(), rsd).alias("clients_estimate"))
+            .agg(F.count(F.lit(1)).alias("requests"), estimate.alias("clients_estimate"))
             .select(*USAGE_KEYS, "requests", "clients_estimate"))
 
 

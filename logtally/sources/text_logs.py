@@ -10,7 +10,11 @@ Line numbers are computed without funnelling a file through one task: a
 large plain file is read as several splits, each split counts its rows, a
 tiny per-file running sum over the split counts gives each split's first
 line number, and every row adds its position inside the split (rows of a
-split are contiguous and in order within their scan partition).
+split are contiguous and in order within their scan partition).  The split
+table has one row per input split - the same list the driver already plans
+the scan from - so it is checkpointed, counted and broadcast to the second
+pass over the text; above ``MAX_BROADCAST_SPLITS`` rows it is joined by a
+shuffle instead.
 
 The loader is a Structured Streaming job over the landing folder: the file
 source's checkpoint records every file it has taken, so a restart skips
@@ -25,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logtally.sources.storage import checkpoint_root
+
 LINE_TABLE_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),
     T.StructField("line_no", T.IntegerType()),
@@ -40,6 +46,10 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+# Largest split table broadcast to the numbering pass (about 50 bytes a row).
+MAX_BROADCAST_SPLITS = 2_000_000
+
+
 def _with_file_positions(text: DataFrame) -> DataFrame:
     return text.select("value", F.col("_metadata.file_path").alias("file_path"),
                        F.col("_metadata.file_block_start").alias("block_start"))
@@ -61,6 +71,10 @@ def number_lines(text: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row"))
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_first_line", F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1)
+    checkpoint_root(text.sparkSession)
+    splits = splits.select("file_path", "block_start", "_first_row", "_first_line").checkpoint()
+    if splits.count() <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
     numbered = rows.join(splits, on=["file_path", "block_start"])
     line_no = (F.col("_first_line") + F.col("_row") - F.col("_first_row")).cast("int")
     return numbered.select(file_id_of("file_path").alias("file_id"), line_no.alias("line_no"), "value", "file_path")

@@ -44,13 +44,14 @@ def dedup_ontology_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly ontology usage without repeated deliveries and repeated rows.
 
     Lines of repeat files are dropped and one row is kept per
-    (file_id, line_no).  Copies of a row are identical, so the de-duplication
-    runs on the counted rows' small key tuple, after every filter.
+    (file_id, line_no).  Rows with equal (file_id, line_no) are copies, so
+    the de-duplication is a hash ``distinct`` over the counted rows' small
+    key tuple, after every filter, with duplicates dropped map-side first.
     """
     repeats = repeated_deliveries(tables.log_files(spark, data_dir)).select("file_id")
     rows = counted_rows(tables.log_lines(spark, data_dir), tables.ontologies(spark, data_dir))
     rows = rows.join(repeats, on="file_id", how="left_anti")
-    rows = rows.select("file_id", "line_no", *USAGE_KEYS).dropDuplicates(["file_id", "line_no"])
+    rows = rows.select("file_id", "line_no", *USAGE_KEYS).distinct()
     return aggregate.count_by_month_ontology(rows)
 
 

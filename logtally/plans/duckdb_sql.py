@@ -315,6 +315,24 @@ FROM records"""
 QUARANTINE_UNPARSED_LINES_SQL = RECORDS_CTE + """
 SELECT file_id, line_no, value FROM records WHERE NOT matched"""
 
+REQUEST_METHOD_MIX_SQL = RECORDS_CTE + """
+SELECT year, month, regexp_extract(request, '^([A-Z]+) ', 1) AS method,
+       regexp_extract(request, ' (HTTP/[0-9.]+)$', 1) AS protocol, count(*) AS lines
+FROM records WHERE NOT plain_bot GROUP BY ALL"""
+
+REFERER_SOURCE_USAGE_SQL = RECORDS_CTE + """
+SELECT year, month,
+       coalesce(nullif(lower(regexp_extract(referer, '^[a-zA-Z][a-zA-Z0-9+.-]*://([^/:?#]+)', 1)), ''), 'none')
+         AS source,
+       count(*) AS count
+FROM counted GROUP BY ALL"""
+
+HOURLY_LOAD_PROFILE_SQL = RECORDS_CTE + """
+SELECT f.server_id, CAST(isodow(c.log_date) AS INTEGER) AS weekday,
+       TRY_CAST(substring(c.date_time, 13, 2) AS INTEGER) AS hour, count(*) AS requests
+FROM cleaned c LEFT JOIN log_files f ON c.file_id = f.file_id
+GROUP BY ALL"""
+
 # Statements by report name.
 REPORT_SQL = {
     "line_count": LINE_COUNT_SQL,
@@ -365,4 +383,7 @@ REPORT_SQL = {
     "parse_access_log": PARSE_ACCESS_LOG_SQL,
     "parse_ontology_log": PARSE_ONTOLOGY_LOG_SQL,
     "quarantine_unparsed_lines": QUARANTINE_UNPARSED_LINES_SQL,
+    "request_method_mix": REQUEST_METHOD_MIX_SQL,
+    "referer_source_usage": REFERER_SOURCE_USAGE_SQL,
+    "hourly_load_profile": HOURLY_LOAD_PROFILE_SQL,
 }

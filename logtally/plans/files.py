@@ -9,7 +9,7 @@ broadcasts the file table or shuffles it, whichever its measured size allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +17,7 @@ from logtally.functions.columns import utc_date_of
 from logtally.operators import aggregate
 from logtally.operators.parse import parse_records
 from logtally.plans.merge import merged_ranking
+from logtally.plans.traffic import clean_requests
 from logtally.plans.usage import USAGE_KEYS, counted_rows
 from logtally.sources import tables
 from logtally.sources.reports import USAGE_CSV_SCHEMA
@@ -28,11 +29,17 @@ def repeated_deliveries(files: DataFrame) -> DataFrame:
 
     A delivery group is the files with the same path and checksum; its
     original is the earliest received, ties broken by the smaller file id.
-    Groups hold a handful of files, so the window is cheap.
+    The original is a ``min`` per group, combined map-side, then joined back:
+    a group re-delivered very many times stays a partial row per task, and
+    the join on its key can be split by adaptive execution, where a window
+    over the group would sort it in a single task.
     """
-    group = Window.partitionBy("path", "checksum").orderBy("received_at", "file_id")
-    ranked = files.select("file_id", "path", "received_at", F.first("file_id").over(group).alias("original_file_id"))
-    return ranked.filter(F.col("file_id") != F.col("original_file_id"))
+    group = ["path", "checksum"]
+    originals = files.groupBy(*group).agg(
+        F.min(F.struct("received_at", "file_id")).getField("file_id").alias("original_file_id"))
+    return (files.join(originals, on=group)
+            .filter(F.col("file_id") != F.col("original_file_id"))
+            .select("file_id", "path", "received_at", "original_file_id"))
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +134,19 @@ def late_usage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(late, F.col("count")).otherwise(F.lit(0))).cast("bigint").alias("late"),
         F.max("received_at").alias("latest_arrival"),
     )
+
+
+def hourly_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned requests per server, local weekday (1 = Monday) and local hour.
+
+    For capacity planning: lines are counted per file first, then attributed
+    to the file's server (NULL for unknown files).
+    """
+    rows = clean_requests(tables.log_lines(spark, data_dir))
+    rows = rows.select("file_id", (F.weekday("log_date") + 1).alias("weekday"),
+                       F.substring("date_time", 13, 2).try_cast("int").alias("hour"))
+    per_file = aggregate.count_by(rows, ["file_id", "weekday", "hour"], name="requests")
+    files = tables.log_files(spark, data_dir).select("file_id", "server_id")
+    return (per_file.join(files, on="file_id", how="left")
+            .groupBy("server_id", "weekday", "hour").agg(F.sum("requests").cast("bigint").alias("requests"))
+            .select("server_id", "weekday", "hour", "requests"))

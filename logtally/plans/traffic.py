@@ -136,3 +136,17 @@ def bot_traffic_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = tables.log_lines(spark, data_dir)
     bots = parse_records(lines.filter(contains_any("value", BOT_TOKENS)))
     return aggregate.count_by(bots, ["user_agent"], name="lines")
+
+
+def request_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-bot lines per calendar month, HTTP method and protocol version.
+
+    ``method`` is the leading upper-case word of the request and ``protocol``
+    its trailing ``HTTP/x`` token, ``''`` when absent (unparsed lines, TLS
+    noise, cut requests).  Shows probes (HEAD, OPTIONS) and protocol adoption.
+    """
+    records = parse_records(tables.log_lines(spark, data_dir).filter(contains_none("value", BOT_TOKENS)))
+    method = F.regexp_extract("request", r"^([A-Z]+) ", 1)
+    protocol = F.regexp_extract("request", r" (HTTP/[0-9.]+)$", 1)
+    rows = records.select("year", "month", method.alias("method"), protocol.alias("protocol"))
+    return aggregate.count_by(rows, ["year", "month", "method", "protocol"], name="lines")

@@ -273,3 +273,16 @@ def sampled_usage_estimate(spark: SparkSession, data_dir: str, fraction: float =
     usage = monthly_usage(lines, tables.ontologies(spark, data_dir))
     scale = round(1.0 / fraction)
     return usage.select(*USAGE_KEYS, (F.col("count") * F.lit(scale)).cast("bigint").alias("count_estimate"))
+
+
+def referer_source_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counted requests per calendar month and referring site.
+
+    ``source`` is the lower-cased host of the referer URL, or ``none`` when
+    the referer is empty, ``-`` or not a URL: how users reach ontology pages
+    (search engines, the service's own pages, direct API calls).
+    """
+    host = F.lower(F.regexp_extract("referer", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/:?#]+)", 1))
+    source = F.when(host == F.lit(""), F.lit("none")).otherwise(host)
+    rows = _counted(spark, data_dir).select("year", "month", source.alias("source"))
+    return aggregate.count_by(rows, ["year", "month", "source"])

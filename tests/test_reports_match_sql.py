@@ -56,6 +56,9 @@ JOBS = {
     "parse_access_log": records.parse_access_log,
     "parse_ontology_log": records.parse_ontology_log,
     "quarantine_unparsed_lines": records.quarantine_unparsed_lines,
+    "request_method_mix": traffic.request_method_mix,
+    "referer_source_usage": usage.referer_source_usage,
+    "hourly_load_profile": files.hourly_load_profile,
 }
 
 _CONNECTIONS = {}

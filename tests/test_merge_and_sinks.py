@@ -100,3 +100,45 @@ def test_json_output_of_the_ui_report_reads_back(spark, tmp_path):
     got = traffic.ui_monthly_requests(spark, sample, out)
     assert got.schema.simpleString() == "struct<year:int,month:int,count:bigint>"
     assert got.agg(F.sum("count")).first()[0] > 0
+
+
+def test_per_server_csv_files(spark, tmp_path):
+    from logtally.plans import files
+
+    sample = data_dir("sf0.01")
+    out = str(tmp_path / "per_server")
+    got = files.server_ontology_usage(spark, sample, out)
+    servers = {r.server_id for r in got.select("server_id").distinct().collect()}
+    folders = sorted(d for d in os.listdir(out) if d.startswith("server_id="))
+    assert len(folders) == len(servers)
+    for d in folders:
+        csvs = glob.glob(os.path.join(out, d, "*.csv"))
+        assert len(csvs) == 1
+        with open(csvs[0]) as f:
+            assert f.readline().strip() == "year,month,ontology,count"
+    files.server_ontology_usage(spark, sample, out)
+    assert sorted(d for d in os.listdir(out) if d.startswith("server_id=")) == folders
+
+
+def test_custom_analysis_with_caller_steps(spark):
+    from logtally.operators.filters import drop_bots_strict, drop_static_assets, keep_api_success, keep_well_formed
+    from logtally.operators.parse import parse_access_log
+    from logtally.plans import records
+    from logtally.plans.traffic import api_clean_requests
+
+    sample = data_dir("odd")
+    lines = usage.tables.log_lines(spark, sample)
+    custom = records.custom_analysis(
+        lines,
+        parse=lambda df: parse_access_log(drop_bots_strict(df)),
+        include=keep_api_success,
+        exclude=lambda df: drop_static_assets(keep_well_formed(df)),
+    )
+    builtin = api_clean_requests(lines).select(*custom.columns)
+    assert sorted(map(tuple, custom.collect())) == sorted(map(tuple, builtin.collect()))
+    registered = records.api_request_analysis(spark, sample)
+    assert registered.count() == custom.count()
+    only_head = records.custom_analysis(lines, parse=parse_access_log,
+                                        include=lambda df: df.filter(F.col("request").startswith("HEAD ")),
+                                        exclude=lambda df: df)
+    assert all(r.request.startswith("HEAD ") for r in only_head.select("request").collect())

@@ -22,36 +22,46 @@ from logtally.sources.storage import checkpoint_root
 
 
 def _pull_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """One round: smallest label over left -> right -> left, then pointer jumping."""
+    """One round: smallest label over left -> right -> left, then pointer jumping.
+
+    Returns ``left, label, changed``.
+    """
     right = (edges.join(labels, on="left", how="inner")
              .groupBy("right").agg(F.min("label").alias("label")))
     back = (edges.join(right, on="right", how="inner")
             .groupBy("left").agg(F.min("label").alias("pulled")))
     merged = (labels.join(back, on="left", how="left")
-              .select("left", F.least("label", F.coalesce("pulled", "label")).alias("label")))
+              .select("left", F.col("label").alias("old"),
+                      F.least("label", F.coalesce("pulled", "label")).alias("label")))
     parent = merged.select(F.col("left").alias("label"), F.col("label").alias("grand"))
-    return (merged.join(parent, on="label", how="left")
-            .select("left", F.least("label", F.coalesce("grand", "label")).alias("label")))
+    jumped = merged.join(parent, on="label", how="left")
+    label = F.least("label", F.coalesce("grand", "label"))
+    return jumped.select("left", label.alias("label"), (label != F.col("old")).alias("changed"))
 
 
 def left_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Label every left node with the smallest left node connected to it.
 
     ``nodes`` has one column ``left`` (distinct); ``edges`` has ``left`` and
-    ``right`` (distinct pairs).  Returns ``left, label``.
+    ``right`` (distinct pairs) and should be materialised (see
+    ``materialise``), as every round reads it twice.  Returns ``left, label``.
     """
     checkpoint_root(nodes.sparkSession)
     labels = nodes.select("left", F.col("left").alias("label")).checkpoint()
     for _ in range(max_rounds):
         updated = _pull_labels(edges, labels).checkpoint()
-        changed = (updated.join(labels.withColumnRenamed("label", "old"), on="left")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = updated
-        if changed == 0:
+        labels = updated.select("left", "label")
+        if updated.filter(F.col("changed")).limit(1).count() == 0:
             return labels
     raise RuntimeError("components did not converge in %d rounds" % max_rounds)
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and read it from there."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def right_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Component label of each right node (all its left neighbours share it)."""
     return edges.join(labels, on="left").groupBy("right").agg(F.min("label").alias("label"))

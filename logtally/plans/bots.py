@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from logtally.functions.columns import contains_any
 from logtally.functions.grammar import BOT_TOKENS
 from logtally.operators.client_features import FEATURES, client_features, latest_labels
-from logtally.operators.components import left_components, right_labels
+from logtally.operators.components import left_components, materialise, right_labels
 from logtally.operators.parse import add_ontology_path, parse_records
 from logtally.sources import tables
 from logtally.sources.storage import checkpoint_root
@@ -33,9 +33,9 @@ def agent_clusters(records: DataFrame) -> DataFrame:
     contains ``bot`` or ``crawler``).  Agents ``''`` and ``-`` link nothing.
     """
     known = records.filter(F.col("remote_ip") != F.lit(""))
-    nodes = known.select(F.col("remote_ip").alias("left")).distinct()
-    edges = (known.filter(~F.col("user_agent").isin("", "-"))
-             .select(F.col("remote_ip").alias("left"), F.col("user_agent").alias("right")).distinct())
+    pairs = materialise(known.select(F.col("remote_ip").alias("left"), F.col("user_agent").alias("right")).distinct())
+    nodes = pairs.select("left").distinct()
+    edges = materialise(pairs.filter(~F.col("right").isin("", "-")))
     labels = left_components(nodes, edges)
     agents = (right_labels(edges, labels)
               .groupBy("label")

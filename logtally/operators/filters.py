@@ -39,6 +39,26 @@ def drop_bots_strict(lines: DataFrame, tokens: Iterable[str] = STRICT_BOT_TOKENS
     return lines.filter(contains_none(value, tokens))
 
 
+# Raw-line fragments implied by record filters: a status of exactly 200 is
+# written as `" 200 ` after the quoted request, and any ontology path holds
+# `/ontologies/`.
+OK_STATUS_FRAGMENT = '" 200 '
+ONTOLOGY_PATH_FRAGMENT = "/ontologies/"
+
+
+def keep_lines_containing(lines: DataFrame, fragments: Iterable[str], value: str = "value") -> DataFrame:
+    """Keep raw lines that contain every fragment.
+
+    A cheap substring pre-filter for fragments that the later record filters
+    imply, so lines that cannot pass skip the regex parse altogether.  It
+    never changes a report's result.
+    """
+    keep = F.lit(True)
+    for fragment in fragments:
+        keep = keep & F.col(value).contains(F.lit(fragment))
+    return lines.filter(keep)
+
+
 def status_ok() -> Column:
     return F.col("status") == F.lit(OK_STATUS)
 

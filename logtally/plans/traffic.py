@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.columns import contains_any, contains_none
-from logtally.functions.grammar import API_TOKEN, ASSET_TOKENS, BOT_TOKENS, STRICT_BOT_TOKENS
+from logtally.functions.grammar import API_TOKEN, ASSET_TOKENS, BOT_TOKENS, OK_STATUS, STRICT_BOT_TOKENS
 from logtally.operators import aggregate
 from logtally.operators.filters import (
+    OK_STATUS_FRAGMENT,
     api_success,
     drop_bots_strict,
     drop_static_assets,
     is_asset,
     keep_api_success,
+    keep_lines_containing,
     keep_well_formed,
     status_ok,
 )
@@ -39,14 +41,16 @@ def clean_requests(lines: DataFrame) -> DataFrame:
 
 def api_clean_requests(lines: DataFrame) -> DataFrame:
     """Cleaned API requests: as ``clean_requests``, status containing ``200``
-    and a request containing ``/api``."""
-    return drop_static_assets(keep_well_formed(keep_api_success(parse_records(drop_bots_strict(lines)))))
+    and a request containing ``/api``.  Both imply substrings of the raw line,
+    tested before the parse so other lines skip the regex."""
+    lines = keep_lines_containing(drop_bots_strict(lines), [OK_STATUS, API_TOKEN])
+    return drop_static_assets(keep_well_formed(keep_api_success(parse_records(lines))))
 
 
 def ui_clean_requests(lines: DataFrame) -> DataFrame:
     """Successful user-interface requests: strict bot filter, status exactly
     ``200``, no asset token and no ``/api`` in the request.  No month test."""
-    records = parse_records(drop_bots_strict(lines))
+    records = parse_records(keep_lines_containing(drop_bots_strict(lines), [OK_STATUS_FRAGMENT]))
     return records.filter(status_ok() & contains_none("request", ASSET_TOKENS + (API_TOKEN,)))
 
 

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from logtally.functions.columns import byte_value, contains_none, status_class, utc_log_date
 from logtally.functions.grammar import API_TOKEN, ASSET_TOKENS, BOT_TOKENS, GRAPH_TOKEN, STRICT_BOT_TOKENS
 from logtally.operators import aggregate
-from logtally.operators.filters import drop_allow_listed, keep_allow_listed, status_ok
+from logtally.operators.filters import (
+    ONTOLOGY_PATH_FRAGMENT,
+    OK_STATUS_FRAGMENT,
+    drop_allow_listed,
+    keep_allow_listed,
+    keep_lines_containing,
+    status_ok,
+)
 from logtally.operators.parse import add_ontology_path, parse_records
 from logtally.operators.ranking import top_k_with_ties
 from logtally.sources import tables
@@ -45,7 +52,13 @@ def cleaned_ontology_rows(lines: DataFrame, bot_tokens: Sequence[str] = STRICT_B
 
 
 def counted_rows(lines: DataFrame, catalog: DataFrame, bot_tokens: Sequence[str] = STRICT_BOT_TOKENS) -> DataFrame:
-    """The rows the monthly usage report counts."""
+    """The rows the monthly usage report counts.
+
+    Lines without an ontology path or without a ``200`` status field are
+    dropped by substring tests before the parse; the record filters would
+    drop them anyway.
+    """
+    lines = keep_lines_containing(lines, [OK_STATUS_FRAGMENT, ONTOLOGY_PATH_FRAGMENT])
     rows = cleaned_ontology_rows(lines, bot_tokens).filter(status_ok())
     return keep_allow_listed(rows, tables.allow_list(catalog))
 
@@ -103,8 +116,8 @@ def api_ui_usage_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlisted_ontology_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful cleaned requests for ids the allow-list drops (case variants, unknown ids)."""
-    rows = cleaned_ontology_rows(tables.log_lines(spark, data_dir))
-    rows = rows.filter(status_ok() & (F.col("ontology") != F.lit("")))
+    lines = keep_lines_containing(tables.log_lines(spark, data_dir), [OK_STATUS_FRAGMENT, ONTOLOGY_PATH_FRAGMENT])
+    rows = cleaned_ontology_rows(lines).filter(status_ok() & (F.col("ontology") != F.lit("")))
     rows = drop_allow_listed(rows, tables.allow_list(tables.ontologies(spark, data_dir)))
     return aggregate.count_by_month_ontology(rows)
 
@@ -123,8 +136,8 @@ def bytes_served_by_ontology(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_rate_by_ontology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and allow-listed ontology: cleaned requests of any status and
     how many failed with a client (4xx) or server (5xx) error."""
-    rows = keep_allow_listed(cleaned_ontology_rows(tables.log_lines(spark, data_dir)),
-                             tables.allow_list(tables.ontologies(spark, data_dir)))
+    lines = keep_lines_containing(tables.log_lines(spark, data_dir), [ONTOLOGY_PATH_FRAGMENT])
+    rows = keep_allow_listed(cleaned_ontology_rows(lines), tables.allow_list(tables.ontologies(spark, data_dir)))
     agg = rows.groupBy(*USAGE_KEYS).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(status_ok()).alias("ok"),

@@ -48,7 +48,7 @@ def parse_records(lines: DataFrame, value: str = "value") -> DataFrame:
         log_date(F.when(matched, g[2])).alias("log_date"),
     )
     parsed = parts.select(*keep, F.inline(F.array(record)))
-    return parsed.withColumn("month", F.month("log_date")).withColumn("year", F.year("log_date"))
+    return parsed.select("*", F.month("log_date").alias("month"), F.year("log_date").alias("year"))
 
 
 def add_ontology_path(records: DataFrame, request: str = "request") -> DataFrame:

@@ -29,6 +29,42 @@ LINE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+LOG_FILES_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("server_id", T.IntegerType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("rotated_at", T.TimestampType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("size_bytes", T.LongType()),
+    T.StructField("checksum", T.StringType()),
+])
+
+SERVERS_SCHEMA = T.StructType([
+    T.StructField("server_id", T.IntegerType()),
+    T.StructField("host_name", T.StringType()),
+    T.StructField("role", T.StringType()),
+    T.StructField("site", T.StringType()),
+    T.StructField("utc_offset", T.StringType()),
+    T.StructField("log_format", T.StringType()),
+    T.StructField("active", T.BooleanType()),
+])
+
+ONTOLOGIES_SCHEMA = T.StructType([
+    T.StructField("ontology_id", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("listed", T.BooleanType()),
+    T.StructField("added_on", T.DateType()),
+    T.StructField("retired_on", T.DateType()),
+    T.StructField("domain", T.StringType()),
+])
+
+CLIENT_LABELS_SCHEMA = T.StructType([
+    T.StructField("client", T.StringType()),
+    T.StructField("automated", T.BooleanType()),
+    T.StructField("reviewed_at", T.TimestampType()),
+    T.StructField("note", T.StringType()),
+])
+
 SERVER_USAGE_SCHEMA = T.StructType([
     T.StructField("report_id", T.LongType()),
     T.StructField("server_id", T.IntegerType()),
@@ -39,12 +75,27 @@ SERVER_USAGE_SCHEMA = T.StructType([
 ])
 
 
+# Fixed schemas of the log tables: reads skip schema inference and always
+# see the same types.
+SCHEMAS = {
+    LOG_LINES: LINE_SCHEMA,
+    LOG_FILES: LOG_FILES_SCHEMA,
+    SERVERS: SERVERS_SCHEMA,
+    ONTOLOGIES: ONTOLOGIES_SCHEMA,
+    SERVER_USAGE: SERVER_USAGE_SCHEMA,
+    CLIENT_LABELS: CLIENT_LABELS_SCHEMA,
+}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return "%s/%s.parquet" % (data_dir.rstrip("/"), name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """A table by name, with its fixed schema when it is one of the log tables."""
+    schema = SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def spread_over_slots(df: DataFrame) -> DataFrame:

@@ -333,6 +333,18 @@ SELECT f.server_id, CAST(isodow(c.log_date) AS INTEGER) AS weekday,
 FROM cleaned c LEFT JOIN log_files f ON c.file_id = f.file_id
 GROUP BY ALL"""
 
+RETIRED_ONTOLOGY_REQUESTS_SQL = RECORDS_CTE + """
+SELECT r.year, r.month, r.ontology, count(*) AS count
+FROM records r JOIN ontologies o ON r.ontology = o.ontology_id
+WHERE NOT r.strict_bot AND r.status = '200' AND NOT r.asset AND NOT contains(r.request, '/graph')
+  AND o.retired_on IS NOT NULL AND r.log_date > o.retired_on
+GROUP BY ALL"""
+
+USAGE_BY_SERVER_ROLE_SQL = RECORDS_CTE + """
+SELECT c.year, c.month, s.role, count(*) AS count, count(DISTINCT c.ontology) AS ontologies
+FROM counted c LEFT JOIN log_files f ON c.file_id = f.file_id LEFT JOIN servers s ON f.server_id = s.server_id
+GROUP BY ALL"""
+
 # Statements by report name.
 REPORT_SQL = {
     "line_count": LINE_COUNT_SQL,
@@ -386,4 +398,6 @@ REPORT_SQL = {
     "request_method_mix": REQUEST_METHOD_MIX_SQL,
     "referer_source_usage": REFERER_SOURCE_USAGE_SQL,
     "hourly_load_profile": HOURLY_LOAD_PROFILE_SQL,
+    "retired_ontology_requests": RETIRED_ONTOLOGY_REQUESTS_SQL,
+    "usage_by_server_role": USAGE_BY_SERVER_ROLE_SQL,
 }

@@ -150,3 +150,16 @@ def hourly_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return (per_file.join(files, on="file_id", how="left")
             .groupBy("server_id", "weekday", "hour").agg(F.sum("requests").cast("bigint").alias("requests"))
             .select("server_id", "weekday", "hour", "requests"))
+
+
+def usage_by_server_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly ontology usage per server role (``api_ui``, ``mirror``,
+    ``retired``; NULL for files or servers missing from the tables), to see
+    how much traffic the mirrors absorb."""
+    per_server = usage_by_server(tables.log_lines(spark, data_dir), tables.log_files(spark, data_dir),
+                                 tables.ontologies(spark, data_dir))
+    roles = tables.servers(spark, data_dir).select("server_id", "role")
+    return (per_server.join(roles, on="server_id", how="left")
+            .groupBy("year", "month", "role").agg(F.sum("count").cast("bigint").alias("count"),
+                                                  F.count_distinct("ontology").alias("ontologies"))
+            .select("year", "month", "role", "count", "ontologies"))

@@ -299,3 +299,19 @@ def referer_source_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     source = F.when(host == F.lit(""), F.lit("none")).otherwise(host)
     rows = _counted(spark, data_dir).select("year", "month", source.alias("source"))
     return aggregate.count_by(rows, ["year", "month", "source"])
+
+
+def retired_ontology_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful cleaned requests for catalog ontologies dated after the id
+    was retired, per calendar month and ontology.
+
+    Finds links and clients that still use withdrawn ontologies.  Requests
+    without a valid date cannot be placed after a retirement and are left
+    out.  The catalog join is on the exact id, whether or not it is listed.
+    """
+    lines = keep_lines_containing(tables.log_lines(spark, data_dir), [OK_STATUS_FRAGMENT, ONTOLOGY_PATH_FRAGMENT])
+    rows = cleaned_ontology_rows(lines).filter(status_ok())
+    retired = (tables.ontologies(spark, data_dir).filter(F.col("retired_on").isNotNull())
+               .select(F.col("ontology_id").alias("ontology"), "retired_on"))
+    late = rows.join(retired, on="ontology").filter(F.col("log_date") > F.col("retired_on"))
+    return aggregate.count_by_month_ontology(late)

@@ -59,6 +59,8 @@ JOBS = {
     "request_method_mix": traffic.request_method_mix,
     "referer_source_usage": usage.referer_source_usage,
     "hourly_load_profile": files.hourly_load_profile,
+    "retired_ontology_requests": usage.retired_ontology_requests,
+    "usage_by_server_role": files.usage_by_server_role,
 }
 
 _CONNECTIONS = {}

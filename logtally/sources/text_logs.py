@@ -56,8 +56,8 @@ def _with_file_positions(text: DataFrame) -> DataFrame:
 
 
 def file_id_of(file_path: str) -> F.Column:
-    """The numeric folder name that holds a delivered file."""
-    return F.regexp_extract(file_path, r"/([0-9]+)/[^/]+$", 1).cast("bigint")
+    """The numeric folder name that holds a delivered file (NULL otherwise)."""
+    return F.regexp_extract(file_path, r"/([0-9]+)/[^/]+$", 1).try_cast("bigint")
 
 
 def number_lines(text: DataFrame) -> DataFrame:
@@ -80,6 +80,12 @@ def number_lines(text: DataFrame) -> DataFrame:
     return numbered.select(file_id_of("file_path").alias("file_id"), line_no.alias("line_no"), "value", "file_path")
 
 
+def read_log_text(spark: SparkSession, paths) -> DataFrame:
+    """Raw lines of text log files (a file, folder, glob or list), one row per
+    line in a ``value`` column; plain or gzip; only ``\n`` ends a line."""
+    return spark.read.option("lineSep", "\n").text(paths)
+
+
 def read_log_files(spark: SparkSession, paths) -> DataFrame:
     """Numbered lines of plain or gzip log files (a batch read)."""
     text = spark.read.option("lineSep", "\n").text(paths)

@@ -141,3 +141,18 @@ def test_upsert_batches_grow_and_rerun_changes_nothing(spark, tmp_path):
         previous = current
     assert _bag(upsert.usage_upsert(spark, sample, store, period="quarter")) == want
     assert spark.read.parquet(store + "/commits").count() == len(commits)
+
+
+def test_plain_text_reader_and_paths_outside_the_landing_layout(spark, tmp_path):
+    from logtally.plans.traffic import non_bot_lines
+    from logtally.sources.text_logs import read_log_text
+
+    # Made-up lines, one of them from a crawler.
+    folder = tmp_path / "misc"
+    folder.mkdir()
+    (folder / "a.log").write_text("one\nexample crawler\n\nfour\n")
+    lines = read_log_text(spark, str(folder))
+    assert [tuple(r) for r in non_bot_lines(lines).collect()] == [(4, 3)]
+    numbered = read_log_files(spark, str(folder / "a.log")).collect()
+    assert sorted((r.line_no, r.value) for r in numbered) == [(1, "one"), (2, "example crawler"), (3, ""), (4, "four")]
+    assert all(r.file_id is None for r in numbered)

@@ -2,6 +2,7 @@
 
 Each constant is a complete statement over views named after the tables
 (``log_lines``, ``log_files``, ``servers``, ``ontologies``, ``server_usage``).
+Timestamps come out as UTC wall-clock values without a zone.
 DuckDB matches with RE2, so the line grammar is spelled with explicit
 classes that mean what Java's do: ``.`` excludes every Java line terminator
 and ``\\s`` includes the vertical tab.
@@ -245,7 +246,7 @@ HEAVY_HITTER_CLIENTS_EXACT_SQL = RECORDS_CTE + """
 SELECT remote_ip, requests, requests::DOUBLE / (SELECT sum(requests) FROM per_client) AS share FROM per_client"""
 
 DUPLICATE_DELIVERIES_SQL = """
-SELECT file_id, path, received_at, original_file_id FROM (
+SELECT file_id, path, received_at AT TIME ZONE 'UTC' AS received_at, original_file_id FROM (
   SELECT file_id, path, received_at,
          first_value(file_id) OVER (PARTITION BY path, checksum ORDER BY received_at, file_id) AS original_file_id
   FROM log_files)
@@ -283,7 +284,7 @@ LATE_USAGE_ROWS_SQL = RECORDS_CTE + """
 SELECT c.year, c.month, count(*) AS rows,
        count(*) FILTER (WHERE year(f.received_at AT TIME ZONE 'UTC') * 12 + month(f.received_at AT TIME ZONE 'UTC')
                               > c.year * 12 + c.month) AS late,
-       max(f.received_at) AS latest_arrival
+       max(f.received_at) AT TIME ZONE 'UTC' AS latest_arrival
 FROM counted c JOIN log_files f ON c.file_id = f.file_id
 WHERE c.year IS NOT NULL AND c.month IS NOT NULL
 GROUP BY ALL"""

@@ -85,6 +85,24 @@ def utc_date_of(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(as_col(ts)) / F.lit(86400)).cast("int"))
 
 
+def utc_log_seconds(date_time: Column | str, zone: Column | str) -> Column:
+    """Seconds since the epoch (UTC) of a logged local stamp and its offset.
+
+    NULL when the date or the time of day is not valid or the offset has no
+    sign.  Integer arithmetic on the text, independent of the session time zone.
+    """
+    dt = as_col(date_time)
+    zone = as_col(zone)
+    local_day = F.unix_date(log_date(dt)).cast("bigint")
+    hh = F.substring(dt, 13, 2).try_cast("int")
+    mi = F.substring(dt, 16, 2).try_cast("int")
+    ss = F.substring(dt, 19, 2).try_cast("int")
+    sign = F.when(F.substring(zone, 1, 1) == "+", F.lit(1)).when(F.substring(zone, 1, 1) == "-", F.lit(-1))
+    offset = F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 4, 2).try_cast("int")
+    time_ok = (hh < 24) & (mi < 60) & (ss < 60)
+    return F.when(time_ok, local_day * 86400 + hh * 3600 + mi * 60 + ss - sign * offset * 60)
+
+
 def utc_log_date(date_time: Column | str, zone: Column | str) -> Column:
     """UTC calendar date of a logged local stamp and its ``+hhmm`` offset.
 

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import byte_value
+from logtally.functions.columns import byte_value, utc_log_seconds
 from logtally.operators import aggregate
 from logtally.operators.filters import is_api
 from logtally.operators.parse import add_ontology_path
 from logtally.operators.ranking import top_k_with_ties
+from logtally.operators.sessions import session_summaries, sessionize
 from logtally.plans.traffic import clean_requests
 from logtally.plans.usage import USAGE_KEYS, counted_rows
 from logtally.sources import tables
@@ -100,3 +101,28 @@ def approx_bytes_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
     agg = sizes.groupBy("ontology").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select("ontology", "n", *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
+
+
+def client_sessions(spark: SparkSession, data_dir: str, idle_minutes: int = 30) -> DataFrame:
+    """Sessions of each client per calendar month (UTC): cleaned requests split
+    wherever the client stays idle for more than ``idle_minutes``.
+
+    One row per (year, month of the session start, client): ``sessions``,
+    ``requests``, ``mean_session_seconds`` and ``longest_session_seconds``.
+    Request times are converted to UTC with each line's offset, so sessions
+    spanning servers in different zones are cut consistently; lines without a
+    valid time are left out.
+    """
+    rows = clean_requests(tables.log_lines(spark, data_dir)).filter(_known_client())
+    events = rows.select(F.col("remote_ip").alias("client"), utc_log_seconds("date_time", "zone").alias("ts"))
+    sessions = session_summaries(sessionize(events, idle_seconds=idle_minutes * 60))
+    start_day = F.date_from_unix_date(F.floor(F.col("start") / 86400).cast("int"))
+    sessions = sessions.select(F.year(start_day).alias("year"), F.month(start_day).alias("month"),
+                               F.col("client").alias("remote_ip"), "requests",
+                               (F.col("end") - F.col("start")).alias("seconds"))
+    return (sessions.groupBy("year", "month", "remote_ip")
+            .agg(F.count(F.lit(1)).alias("sessions"), F.sum("requests").cast("bigint").alias("requests"),
+                 F.avg("seconds").alias("mean_session_seconds"),
+                 F.max("seconds").cast("bigint").alias("longest_session_seconds"))
+            .select("year", "month", "remote_ip", "sessions", "requests", "mean_session_seconds",
+                    "longest_session_seconds"))

@@ -58,11 +58,6 @@ def spark():
     session.stop()
 
 
-@pytest.fixture
-def scratch_dir():
-    return tempfile.mkdtemp(prefix="logtally-case-")
-
-
 def duckdb_for(folder: str):
     import duckdb
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.columns import contains_any, contains_none
+from logtally.operators.parse import RAW_LINE_FLAGS
 from logtally.functions.grammar import (
     API_TOKEN,
     ASSET_TOKENS,
@@ -24,19 +25,29 @@ from logtally.functions.grammar import (
 )
 
 
-def is_bot_line(tokens: Iterable[str] = BOT_TOKENS, value: str = "value") -> Column:
-    """True for raw lines mentioning any bot token anywhere in the line."""
-    return contains_any(value, tokens)
+def raw_line_mentions(lines: DataFrame, tokens: Iterable[str], value: str = "value") -> Column:
+    """True for lines whose raw text contains any of the tokens.
+
+    On raw lines a literal substring test; on a parsed-lines table the stored
+    flag of the same token list (only the standard lists are stored).
+    """
+    tokens = tuple(tokens)
+    if value in lines.columns:
+        return contains_any(value, tokens)
+    for flag, flagged in RAW_LINE_FLAGS.items():
+        if flag in lines.columns and set(flagged) == set(tokens):
+            return F.col(flag)
+    raise ValueError("no raw text and no stored flag for tokens %r" % (tokens,))
 
 
 def drop_bots(lines: DataFrame, tokens: Iterable[str] = BOT_TOKENS, value: str = "value") -> DataFrame:
     """Drop raw lines that contain ``bot`` or ``crawler``."""
-    return lines.filter(contains_none(value, tokens))
+    return lines.filter(~raw_line_mentions(lines, tokens, value))
 
 
 def drop_bots_strict(lines: DataFrame, tokens: Iterable[str] = STRICT_BOT_TOKENS, value: str = "value") -> DataFrame:
     """Drop raw lines that contain ``bot``, ``crawler``, ``root`` or ``graph``."""
-    return lines.filter(contains_none(value, tokens))
+    return lines.filter(~raw_line_mentions(lines, tokens, value))
 
 
 # Raw-line fragments implied by record filters: a status of exactly 200 is
@@ -51,8 +62,10 @@ def keep_lines_containing(lines: DataFrame, fragments: Iterable[str], value: str
 
     A cheap substring pre-filter for fragments that the later record filters
     imply, so lines that cannot pass skip the regex parse altogether.  It
-    never changes a report's result.
+    never changes a report's result.  Parsed lines need no pre-filter.
     """
+    if value not in lines.columns:
+        return lines
     keep = F.lit(True)
     for fragment in fragments:
         keep = keep & F.col(value).contains(F.lit(fragment))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logtally.operators.filters import drop_bots_strict, drop_static_assets, keep_api_success, keep_well_formed
 from logtally.operators.parse import ACCESS_FIELDS, ONTOLOGY_FIELDS, parse_access_log as parse_access
 from logtally.operators.parse import parse_ontology_log as parse_ontology
-from logtally.operators.parse import parse_records
+from logtally.operators.parse import PARSED_COLUMNS, parse_lines_once, parse_records
 from logtally.sources import tables
 from logtally.sources.reports import write_parquet_table
 from logtally.sources.storage import new_work_dir
@@ -40,6 +40,27 @@ def parse_ontology_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_parquet_table(records.select(*KEY_COLUMNS, *ONTOLOGY_FIELDS), out_dir)
 
 
+def write_parsed_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse every log line once and store the result for other reports.
+
+    Writes ``parse_lines_once`` as Parquet partitioned by year and month and
+    returns it read back.  The DataFrame-level report functions
+    (``monthly_usage``, ``clean_requests``, the stage counts, client features,
+    sessions, ...) accept this table in place of the raw lines: they skip the
+    regex, read only the columns they use and prune months they filter out.
+    """
+    out_dir = out_dir or new_work_dir(spark, "parsed_lines")
+    parsed = parse_lines_once(tables.log_lines(spark, data_dir))
+    parsed.write.mode("errorifexists").partitionBy("year", "month").parquet(out_dir)
+    return read_parsed_lines(spark, out_dir)
+
+
+def read_parsed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A stored parsed-lines table, columns in their usual order."""
+    stored = spark.read.parquet(path)
+    return stored.select(*KEY_COLUMNS, *PARSED_COLUMNS)
+
+
 def split_valid_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Validate lines against the grammar and write both outcomes in one pass.
 

@@ -65,6 +65,7 @@ REPORTS = {
     "usage_top_decile": merge.usage_top_decile,
     "parse_access_log": records.parse_access_log,
     "parse_ontology_log": records.parse_ontology_log,
+    "write_parsed_lines": records.write_parsed_lines,
     "quarantine_unparsed_lines": records.quarantine_unparsed_lines,
     "custom_analysis": records.api_request_analysis,
     "usage_upsert": upsert.usage_upsert,

@@ -22,6 +22,7 @@ from logtally.operators.filters import (
     keep_api_success,
     keep_lines_containing,
     keep_well_formed,
+    raw_line_mentions,
     status_ok,
 )
 from logtally.operators.parse import ACCESS_FIELDS, parse_records
@@ -60,7 +61,7 @@ def line_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def non_bot_lines(lines: DataFrame) -> DataFrame:
-    return aggregate.stage_counts(lines, [("without_bots", contains_none("value", BOT_TOKENS))])
+    return aggregate.stage_counts(lines, [("without_bots", ~raw_line_mentions(lines, BOT_TOKENS))])
 
 
 def non_bot_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +95,13 @@ def api_calendar_monthly_requests(spark: SparkSession, data_dir: str) -> DataFra
 
 def api_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows left after each stage of the monthly API report."""
-    records = parse_records(tables.log_lines(spark, data_dir))
+    return api_stages(tables.log_lines(spark, data_dir))
+
+
+def api_stages(lines: DataFrame) -> DataFrame:
+    records = parse_records(lines)
     return aggregate.stage_counts(records, [
-        ("without_bots", contains_none("value", STRICT_BOT_TOKENS)),
+        ("without_bots", ~raw_line_mentions(records, STRICT_BOT_TOKENS)),
         ("included", api_success()),
         ("cleaned", F.col("month").isNotNull() & contains_none("request", ASSET_TOKENS)),
     ])
@@ -115,9 +120,13 @@ def ui_monthly_requests(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def ui_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows left after each stage of the monthly user-interface report."""
-    records = parse_records(tables.log_lines(spark, data_dir))
+    return ui_stages(tables.log_lines(spark, data_dir))
+
+
+def ui_stages(lines: DataFrame) -> DataFrame:
+    records = parse_records(lines)
     return aggregate.stage_counts(records, [
-        ("without_bots", contains_none("value", STRICT_BOT_TOKENS)),
+        ("without_bots", ~raw_line_mentions(records, STRICT_BOT_TOKENS)),
         ("included", status_ok()),
         ("cleaned", contains_none("request", ASSET_TOKENS + (API_TOKEN,))),
     ])
@@ -138,7 +147,7 @@ def static_asset_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def bot_traffic_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines removed by the plain bot filter, per user-agent text."""
     lines = tables.log_lines(spark, data_dir)
-    bots = parse_records(lines.filter(contains_any("value", BOT_TOKENS)))
+    bots = parse_records(lines.filter(raw_line_mentions(lines, BOT_TOKENS)))
     return aggregate.count_by(bots, ["user_agent"], name="lines")
 
 
@@ -149,7 +158,8 @@ def request_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     its trailing ``HTTP/x`` token, ``''`` when absent (unparsed lines, TLS
     noise, cut requests).  Shows probes (HEAD, OPTIONS) and protocol adoption.
     """
-    records = parse_records(tables.log_lines(spark, data_dir).filter(contains_none("value", BOT_TOKENS)))
+    lines = tables.log_lines(spark, data_dir)
+    records = parse_records(lines.filter(~raw_line_mentions(lines, BOT_TOKENS)))
     method = F.regexp_extract("request", r"^([A-Z]+) ", 1)
     protocol = F.regexp_extract("request", r" (HTTP/[0-9.]+)$", 1)
     rows = records.select("year", "month", method.alias("method"), protocol.alias("protocol"))

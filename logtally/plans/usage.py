@@ -27,6 +27,7 @@ from logtally.operators.filters import (
     drop_allow_listed,
     keep_allow_listed,
     keep_lines_containing,
+    raw_line_mentions,
     status_ok,
 )
 from logtally.operators.parse import add_ontology_path, parse_records
@@ -43,7 +44,7 @@ USAGE_EXCLUDED = ASSET_TOKENS + (GRAPH_TOKEN,)
 
 def ontology_records(lines: DataFrame, bot_tokens: Sequence[str] = STRICT_BOT_TOKENS) -> DataFrame:
     """Non-bot lines parsed into ontology-use records (helper fields kept)."""
-    return add_ontology_path(parse_records(lines.filter(contains_none("value", bot_tokens))))
+    return add_ontology_path(parse_records(lines.filter(~raw_line_mentions(lines, bot_tokens))))
 
 
 def cleaned_ontology_rows(lines: DataFrame, bot_tokens: Sequence[str] = STRICT_BOT_TOKENS) -> DataFrame:
@@ -264,11 +265,14 @@ def utc_monthly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def ontology_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows left after each stage of the main report: raw, without bots,
     included (status ``200`` and allow-listed) and cleaned."""
-    lines = tables.log_lines(spark, data_dir)
-    listed = tables.allow_list(tables.ontologies(spark, data_dir)).withColumn("_listed", F.lit(True))
+    return ontology_stages(tables.log_lines(spark, data_dir), tables.ontologies(spark, data_dir))
+
+
+def ontology_stages(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    listed = tables.allow_list(catalog).withColumn("_listed", F.lit(True))
     records = add_ontology_path(parse_records(lines)).join(listed, on="ontology", how="left")
     return aggregate.stage_counts(records, [
-        ("without_bots", contains_none("value", STRICT_BOT_TOKENS)),
+        ("without_bots", ~raw_line_mentions(records, STRICT_BOT_TOKENS)),
         ("included", status_ok() & F.col("_listed").isNotNull()),
         ("cleaned", contains_none("request", USAGE_EXCLUDED)),
     ])

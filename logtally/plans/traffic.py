@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import contains_any, contains_none
+from logtally.functions.columns import contains_none
 from logtally.functions.grammar import API_TOKEN, ASSET_TOKENS, BOT_TOKENS, OK_STATUS, STRICT_BOT_TOKENS
 from logtally.operators import aggregate
 from logtally.operators.filters import (

@@ -103,6 +103,17 @@ def approx_bytes_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     return agg.select("ontology", "n", *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
 
 
+def _sessioned_requests(spark: SparkSession, data_dir: str, idle_minutes: int) -> DataFrame:
+    rows = clean_requests(tables.log_lines(spark, data_dir)).filter(_known_client())
+    events = rows.select(F.col("remote_ip").alias("client"), utc_log_seconds("date_time", "zone").alias("ts"))
+    return sessionize(events, idle_seconds=idle_minutes * 60)
+
+
+def _start_month(ts: str) -> list[F.Column]:
+    day = F.date_from_unix_date(F.floor(F.col(ts) / 86400).cast("int"))
+    return [F.year(day).alias("year"), F.month(day).alias("month")]
+
+
 def client_sessions(spark: SparkSession, data_dir: str, idle_minutes: int = 30) -> DataFrame:
     """Sessions of each client per calendar month (UTC): cleaned requests split
     wherever the client stays idle for more than ``idle_minutes``.
@@ -113,12 +124,8 @@ def client_sessions(spark: SparkSession, data_dir: str, idle_minutes: int = 30)
     spanning servers in different zones are cut consistently; lines without a
     valid time are left out.
     """
-    rows = clean_requests(tables.log_lines(spark, data_dir)).filter(_known_client())
-    events = rows.select(F.col("remote_ip").alias("client"), utc_log_seconds("date_time", "zone").alias("ts"))
-    sessions = session_summaries(sessionize(events, idle_seconds=idle_minutes * 60))
-    start_day = F.date_from_unix_date(F.floor(F.col("start") / 86400).cast("int"))
-    sessions = sessions.select(F.year(start_day).alias("year"), F.month(start_day).alias("month"),
-                               F.col("client").alias("remote_ip"), "requests",
+    sessions = session_summaries(_sessioned_requests(spark, data_dir, idle_minutes))
+    sessions = sessions.select(*_start_month("start"), F.col("client").alias("remote_ip"), "requests",
                                (F.col("end") - F.col("start")).alias("seconds"))
     return (sessions.groupBy("year", "month", "remote_ip")
             .agg(F.count(F.lit(1)).alias("sessions"), F.sum("requests").cast("bigint").alias("requests"),
@@ -126,3 +133,26 @@ def client_sessions(spark: SparkSession, data_dir: str, idle_minutes: int = 30)
                  F.max("seconds").cast("bigint").alias("longest_session_seconds"))
             .select("year", "month", "remote_ip", "sessions", "requests", "mean_session_seconds",
                     "longest_session_seconds"))
+
+
+def session_entry_ontologies(spark: SparkSession, data_dir: str, idle_minutes: int = 30) -> DataFrame:
+    """Where visits start: per calendar month (UTC, of the session start), the
+    number of client sessions whose first allow-listed ontology request was
+    each ontology.  Sessions that touch no listed ontology are not counted.
+    """
+    lines = tables.log_lines(spark, data_dir)
+    listed = tables.allow_list(tables.ontologies(spark, data_dir)).withColumn("_listed", F.lit(True))
+    rows = add_ontology_path(clean_requests(lines).filter(_known_client()))
+    rows = rows.join(listed, on="ontology", how="left")
+    events = rows.select(F.col("remote_ip").alias("client"), utc_log_seconds("date_time", "zone").alias("ts"),
+                         F.when(F.col("_listed"), F.col("ontology")).alias("listed_ontology"))
+    sessioned = sessionize(events, idle_seconds=idle_minutes * 60)
+    per_session = sessioned.groupBy("client", "session").agg(
+        F.min("ts").alias("start"),
+        F.min(F.when(F.col("listed_ontology").isNotNull(),
+                     F.struct(F.col("ts").alias("t"), F.col("listed_ontology").alias("o")))).alias("_first"),
+        F.count("listed_ontology").alias("_listed_requests"),
+    )
+    entries = per_session.filter(F.col("_listed_requests") > 0).select(*_start_month("start"),
+                                                                      F.col("_first.o").alias("ontology"))
+    return aggregate.count_by(entries, ["year", "month", "ontology"], name="sessions")

@@ -346,6 +346,41 @@ SELECT c.year, c.month, s.role, count(*) AS count, count(DISTINCT c.ontology) AS
 FROM counted c LEFT JOIN log_files f ON c.file_id = f.file_id LEFT JOIN servers s ON f.server_id = s.server_id
 GROUP BY ALL"""
 
+# Cleaned requests of known clients as UTC epoch seconds, numbered into
+# sessions cut at gaps over 30 minutes, with a plain per-client window.
+SESSIONS_CTE = """
+, timed AS (
+  SELECT remote_ip, ontology, listed,
+         CAST(epoch(try_strptime(date_time, '%d/%b/%Y:%H:%M:%S')) AS BIGINT)
+           - CASE substring(zone, 1, 1) WHEN '+' THEN 1 WHEN '-' THEN -1 END
+             * (CAST(substring(zone, 2, 2) AS INTEGER) * 3600 + CAST(substring(zone, 4, 2) AS INTEGER) * 60) AS ts
+  FROM cleaned WHERE remote_ip <> ''),
+marked AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY remote_ip ORDER BY ts) <= 1800 THEN 0 ELSE 1 END AS starts
+  FROM timed WHERE ts IS NOT NULL),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY remote_ip ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM marked),
+sessions AS (
+  SELECT remote_ip, session, count(*) AS requests, min(ts) AS start_ts, max(ts) AS end_ts,
+         DATE '1970-01-01' + CAST(floor(min(ts) / 86400) AS INTEGER) AS start_day
+  FROM numbered GROUP BY ALL)
+"""
+
+CLIENT_SESSIONS_SQL = RECORDS_CTE + SESSIONS_CTE + """
+SELECT CAST(year(start_day) AS INTEGER) AS year, CAST(month(start_day) AS INTEGER) AS month, remote_ip,
+       count(*) AS sessions, CAST(sum(requests) AS BIGINT) AS requests,
+       avg(end_ts - start_ts) AS mean_session_seconds, max(end_ts - start_ts) AS longest_session_seconds
+FROM sessions GROUP BY ALL"""
+
+SESSION_ENTRY_ONTOLOGIES_SQL = RECORDS_CTE + SESSIONS_CTE + """
+, entries AS (
+  SELECT n.remote_ip, n.session, arg_min(n.ontology, (n.ts, n.ontology)) AS ontology
+  FROM numbered n WHERE n.listed GROUP BY ALL)
+SELECT CAST(year(s.start_day) AS INTEGER) AS year, CAST(month(s.start_day) AS INTEGER) AS month, e.ontology,
+       count(*) AS sessions
+FROM entries e JOIN sessions s ON e.remote_ip = s.remote_ip AND e.session = s.session
+GROUP BY ALL"""
+
 # Statements by report name.
 REPORT_SQL = {
     "line_count": LINE_COUNT_SQL,
@@ -401,4 +436,6 @@ REPORT_SQL = {
     "hourly_load_profile": HOURLY_LOAD_PROFILE_SQL,
     "retired_ontology_requests": RETIRED_ONTOLOGY_REQUESTS_SQL,
     "usage_by_server_role": USAGE_BY_SERVER_ROLE_SQL,
+    "client_sessions": CLIENT_SESSIONS_SQL,
+    "session_entry_ontologies": SESSION_ENTRY_ONTOLOGIES_SQL,
 }

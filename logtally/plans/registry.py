@@ -48,6 +48,7 @@ REPORTS = {
     "approx_distinct_clients": clients.approx_distinct_clients,
     "approx_bytes_quantiles": clients.approx_bytes_quantiles,
     "client_sessions": clients.client_sessions,
+    "session_entry_ontologies": clients.session_entry_ontologies,
     "bot_cluster_components": bots.bot_cluster_components,
     "bot_client_classifier": bots.bot_client_classifier,
     "client_behavior_clusters": bots.client_behavior_clusters,

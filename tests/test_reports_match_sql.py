@@ -61,6 +61,8 @@ JOBS = {
     "hourly_load_profile": files.hourly_load_profile,
     "retired_ontology_requests": usage.retired_ontology_requests,
     "usage_by_server_role": files.usage_by_server_role,
+    "client_sessions": clients.client_sessions,
+    "session_entry_ontologies": clients.session_entry_ontologies,
 }
 
 _CONNECTIONS = {}

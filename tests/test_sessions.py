@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from logtally.functions.columns import utc_log_seconds
@@ -66,3 +68,15 @@ def test_client_sessions_report_totals(spark):
     assert all(r.sessions >= 1 and r.requests >= r.sessions and r.longest_session_seconds >= 0 for r in report)
     assert all(isinstance(r.year, int) and 1 <= r.month <= 12 for r in report)
     assert dt.date(report[0].year, report[0].month, 1)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.one_of(st.none(), st.integers(0, 20000))),
+             min_size=1, max_size=60),
+    st.integers(1, 3000),
+    st.integers(1, 5000),
+)
+def test_sessions_equal_the_loop_for_any_bucket_size(spark, events, idle, bucket):
+    df = spark.createDataFrame(events, "client string, ts long")
+    assert _spark_sessions(df, idle, bucket) == _loop_sessions(events, idle)

@@ -50,6 +50,7 @@ def client_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requests_per_client_month(lines: DataFrame) -> DataFrame:
+    """Cleaned requests per (year, month, client address)."""
     rows = clean_requests(lines).filter(_known_client())
     return aggregate.count_by(rows, ["year", "month", "remote_ip"], name="requests")
 

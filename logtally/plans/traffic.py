@@ -61,6 +61,7 @@ def line_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def non_bot_lines(lines: DataFrame) -> DataFrame:
+    """One row: all lines, and lines without ``bot`` or ``crawler``."""
     return aggregate.stage_counts(lines, [("without_bots", ~raw_line_mentions(lines, BOT_TOKENS))])
 
 
@@ -99,6 +100,7 @@ def api_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def api_stages(lines: DataFrame) -> DataFrame:
+    """Total, without bots, included (successful API) and cleaned rows."""
     records = parse_records(lines)
     return aggregate.stage_counts(records, [
         ("without_bots", ~raw_line_mentions(records, STRICT_BOT_TOKENS)),
@@ -124,6 +126,7 @@ def ui_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ui_stages(lines: DataFrame) -> DataFrame:
+    """Total, without bots, included (status 200) and cleaned (non-API, non-asset) rows."""
     records = parse_records(lines)
     return aggregate.stage_counts(records, [
         ("without_bots", ~raw_line_mentions(records, STRICT_BOT_TOKENS)),

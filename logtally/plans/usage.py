@@ -269,6 +269,7 @@ def ontology_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ontology_stages(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Total, without bots, included (status 200, allow-listed) and cleaned rows."""
     listed = tables.allow_list(catalog).withColumn("_listed", F.lit(True))
     records = add_ontology_path(parse_records(lines)).join(listed, on="ontology", how="left")
     return aggregate.stage_counts(records, [

@@ -91,11 +91,13 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str, lg_config_k: int
             .select(*USAGE_KEYS, "requests", "clients_estimate"))
 
 
-def approx_bytes_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+def approx_bytes_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
     """Median, 90th and 99th percentile response size per allow-listed ontology.
 
     ``n`` is exact; the percentiles come from Spark's mergeable quantile
-    sketch, whose rank error is at most ``n / accuracy``.
+    sketch, whose rank error is at most ``n / accuracy`` (0.1% of ``n`` by
+    default).  Each map task sends one sketch of at most about ``accuracy``
+    entries per ontology, so the most requested ontology's merge stays small.
     """
     rows = counted_rows(tables.log_lines(spark, data_dir), tables.ontologies(spark, data_dir))
     sizes = rows.select("ontology", byte_value("bytes").alias("size")).filter(F.col("size").isNotNull())

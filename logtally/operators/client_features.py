@@ -29,6 +29,16 @@ def _share(predicate) -> F.Column:
     return F.avg(F.when(predicate, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
+def _distinct_estimate(c: F.Column) -> F.Column:
+    """Approximate distinct count (HLL sketch, about 1.6% error).
+
+    Exact distinct counts of several columns in one aggregation make Spark
+    expand every input row once per column before the shuffle; sketches
+    aggregate map-side like plain counts, and features need no exactness.
+    """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, 12)), F.lit(0))
+
+
 def client_features(records: DataFrame) -> DataFrame:
     """One row per client address (``remote_ip`` other than ``''``) with the
     columns in ``FEATURES`` plus ``requests``.
@@ -40,7 +50,7 @@ def client_features(records: DataFrame) -> DataFrame:
     size = F.when(F.col("bytes").rlike(r"^[0-9]{1,18}$"), F.col("bytes").cast("double"))
     agg = records.filter(F.col("remote_ip") != F.lit("")).groupBy("remote_ip").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.count_distinct("user_agent").alias("_agents"),
+        _distinct_estimate(F.col("user_agent")).alias("_agents"),
         _share(agent.rlike(AUTOMATION_AGENT_PATTERN)).alias("automation_agent_share"),
         _share(F.col("user_agent").isin("", "-")).alias("blank_agent_share"),
         _share(F.col("referer").isin("", "-")).alias("no_referer_share"),
@@ -50,8 +60,8 @@ def client_features(records: DataFrame) -> DataFrame:
         _share(F.col("status").rlike("^[45]")).alias("error_share"),
         _share(F.col("status") == F.lit("429")).alias("throttled_share"),
         _share(F.col("request").contains("?")).alias("query_share"),
-        F.count_distinct(F.when(F.col("ontology") != F.lit(""), F.col("ontology"))).alias("_ontologies"),
-        F.count_distinct("log_date").alias("_days"),
+        _distinct_estimate(F.when(F.col("ontology") != F.lit(""), F.col("ontology"))).alias("_ontologies"),
+        _distinct_estimate(F.unix_date("log_date")).alias("_days"),
         _share((hour >= 0) & (hour < 6)).alias("night_share"),
         F.avg(size).alias("_mean_bytes"),
     )

@@ -21,16 +21,16 @@ PIECES = st.sampled_from([
 LINES = st.lists(PIECES, min_size=0, max_size=14).map("".join)
 
 
-def _compare(spark, values, pattern, groups, reference=None):
-    reference = reference or pattern
+def _compare(spark, values, pattern, groups, oracle_pattern=None):
+    oracle_pattern = oracle_pattern or pattern
     df = spark.createDataFrame([(v,) for v in values], "value string")
     g = split_groups("value", pattern, groups)
     out = df.select(
         "value",
         F.coalesce(F.size(g) == groups + 1, F.lit(False)).alias("matched"),
         F.array(*[F.when(F.size(g) == groups + 1, g[i]).otherwise(F.lit("")) for i in range(1, groups + 1)]).alias("got"),
-        F.col("value").rlike(reference).alias("want_matched"),
-        F.array(*[F.regexp_extract("value", reference, i) for i in range(1, groups + 1)]).alias("want"),
+        F.col("value").rlike(oracle_pattern).alias("want_matched"),
+        F.array(*[F.regexp_extract("value", oracle_pattern, i) for i in range(1, groups + 1)]).alias("want"),
     ).collect()
     for r in out:
         assert r.matched == r.want_matched, repr(r.value)
@@ -47,4 +47,4 @@ def test_record_groups_equal_regexp_extract(spark, values):
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(LINES, min_size=1, max_size=40))
 def test_path_groups_equal_regexp_extract(spark, values):
-    _compare(spark, values, r"^(?s:.*?)" + PATH_PATTERN, 2, reference=PATH_PATTERN)
+    _compare(spark, values, r"^(?s:.*?)" + PATH_PATTERN, 2, oracle_pattern=PATH_PATTERN)

@@ -18,9 +18,10 @@ merged by a committed version and rewrites the versions of an interrupted
 batch in full, so re-running a merged batch changes nothing, while files
 that arrive later are merged in new versions.
 
-The raw lines are read once: one distributed pass counts the usage per
-(batch, year, month, ontology); each merge step then works on that small
-staged table and the previous snapshot, never on the raw logs.
+Each run parses only lines of files that no committed batch has merged
+(found from the ``file_id`` column alone): one distributed pass counts their
+usage per (batch, year, month, ontology); each merge step then works on that
+small staged table and the previous snapshot, never on the raw logs.
 """
 
 from __future__ import annotations
@@ -80,14 +81,17 @@ def upsert_usage(spark: SparkSession, lines: DataFrame, files: DataFrame, catalo
     done = spark.read.schema(COMMIT_SCHEMA).parquet(commits_dir).agg(F.max("version").alias("version")).first()
     version = done["version"] if done["version"] is not None else 0
 
-    staged = staged_batch_counts(lines, files, catalog, period)
     file_batches = files.select("file_id", _batch_key("received_at", period).alias("batch"))
     if version > 0:
         merged_files = (spark.read.parquet(store_dir + "/merged_files")
                         .filter(F.col("v") <= F.lit(version)).select("file_id"))
-        staged = staged.join(merged_files, on="file_id", how="left_anti")
+        # Only lines of files not merged yet are parsed: their ids come from
+        # a scan of the file_id column alone, and in steady state they are a
+        # few new files, small enough for Spark to broadcast into the scan.
+        fresh = lines.select("file_id").distinct().join(merged_files, on="file_id", how="left_anti")
+        lines = lines.join(fresh, on="file_id", how="left_semi")
         file_batches = file_batches.join(merged_files, on="file_id", how="left_anti")
-    staged = staged.checkpoint()
+    staged = staged_batch_counts(lines, files, catalog, period).checkpoint()
     orphans = staged.filter(F.col("batch") == LAST_BATCH).select("file_id", "batch").distinct()
     file_batches = file_batches.unionByName(orphans)
 

@@ -156,3 +156,20 @@ def test_plain_text_reader_and_paths_outside_the_landing_layout(spark, tmp_path)
     numbered = read_log_files(spark, str(folder / "a.log")).collect()
     assert sorted((r.line_no, r.value) for r in numbered) == [(1, "one"), (2, "example crawler"), (3, ""), (4, "four")]
     assert all(r.file_id is None for r in numbered)
+
+
+def test_upsert_merges_files_that_arrive_later(spark, tmp_path):
+    sample = data_dir("sf0.01")
+    lines = tables.log_lines(spark, sample)
+    files = tables.log_files(spark, sample)
+    catalog = tables.ontologies(spark, sample)
+    cutoff = files.agg(F.expr("percentile_approx(received_at, 0.5)")).first()[0]
+    early = files.filter(F.col("received_at") <= F.lit(cutoff))
+    store = str(tmp_path / "store")
+    first = upsert.upsert_usage(spark, lines.join(early.select("file_id"), "file_id", "left_semi"), early,
+                                catalog, store)
+    assert first.count() > 0
+    final = upsert.upsert_usage(spark, lines, files, catalog, store)
+    assert _bag(final) == _bag(usage.ontology_monthly_usage(spark, sample))
+    again = upsert.upsert_usage(spark, lines, files, catalog, store)
+    assert _bag(again) == _bag(final)

@@ -17,13 +17,18 @@ from pyspark.sql import functions as F
 
 
 def sessionize(events: DataFrame, client: str = "client", ts: str = "ts",
-               idle_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
+               idle_seconds: int = 1800, bucket_seconds: int = 300) -> DataFrame:
     """Number each client's sessions.
 
     ``events`` has a client column and ``ts`` in epoch seconds (NULLs are
     dropped).  A new session starts when the gap to the client's previous
     request exceeds ``idle_seconds``.  Returns the events with ``session``
     (1, 2, ... per client in time order).
+
+    ``bucket_seconds`` bounds both sorts: one (client, bucket) group holds at
+    most a client's requests of one bucket (set by its request rate, not by
+    the data volume), and one client's summaries number at most the buckets
+    in the time span (about 210,000 for two years of 5-minute buckets).
     """
     rows = events.filter(F.col(ts).isNotNull()).withColumn("_bucket", F.floor(F.col(ts) / bucket_seconds))
     in_bucket = Window.partitionBy(client, "_bucket").orderBy(ts)

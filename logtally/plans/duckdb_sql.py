@@ -381,6 +381,45 @@ SELECT CAST(year(s.start_day) AS INTEGER) AS year, CAST(month(s.start_day) AS IN
 FROM entries e JOIN sessions s ON e.remote_ip = s.remote_ip AND e.session = s.session
 GROUP BY ALL"""
 
+ACCESS_COLUMNS = "file_id, line_no, remote_ip, date_time, month, year, request, status, bytes, referer, user_agent"
+
+LINES_WITHOUT_BOTS_SQL = """
+SELECT file_id, line_no, value FROM log_lines WHERE NOT (contains(value, 'bot') OR contains(value, 'crawler'))"""
+
+LINES_WITHOUT_BOTS_STRICT_SQL = """
+SELECT file_id, line_no, value FROM log_lines
+WHERE NOT (contains(value, 'bot') OR contains(value, 'crawler') OR contains(value, 'root') OR contains(value, 'graph'))"""
+
+LINE_DATES_SQL = RECORDS_CTE + "SELECT file_id, line_no, date_time, month, year FROM records"
+
+ONTOLOGY_PATHS_SQL = RECORDS_CTE + "SELECT file_id, line_no, request, ontology, request_type FROM records"
+
+WELL_FORMED_RECORDS_SQL = RECORDS_CTE + "SELECT " + ACCESS_COLUMNS + " FROM records WHERE month IS NOT NULL"
+
+SUCCESSFUL_RECORDS_SQL = RECORDS_CTE + "SELECT " + ACCESS_COLUMNS + " FROM records WHERE status = '200'"
+
+API_SUCCESS_RECORDS_SQL = RECORDS_CTE + "SELECT " + ACCESS_COLUMNS + """ FROM records
+WHERE contains(status, '200') AND contains(request, '/api')"""
+
+RECORDS_WITHOUT_ASSETS_SQL = RECORDS_CTE + "SELECT " + ACCESS_COLUMNS + " FROM records WHERE NOT asset"
+
+RECORDS_WITHOUT_GRAPH_SQL = RECORDS_CTE + "SELECT " + ACCESS_COLUMNS + " FROM records WHERE NOT contains(request, '/graph')"
+
+UI_RECORDS_SQL = RECORDS_CTE + "SELECT " + ACCESS_COLUMNS + " FROM records WHERE NOT contains(request, '/api')"
+
+ALLOW_LISTED_RECORDS_SQL = RECORDS_CTE + "SELECT " + ACCESS_COLUMNS + ", ontology, request_type FROM records WHERE listed"
+
+API_RECORDS_AS_JSON_SQL = RECORDS_CTE + "SELECT " + ACCESS_COLUMNS + " FROM api_cleaned"
+
+HEAVY_HITTER_CLIENTS_SQL = RECORDS_CTE + """
+, per_client AS (SELECT remote_ip, count(*) AS requests FROM cleaned WHERE remote_ip <> '' GROUP BY ALL)
+SELECT remote_ip, requests AS requests_estimate FROM per_client
+WHERE requests >= 0.01 * (SELECT sum(requests) FROM per_client)"""
+
+DISTINCT_LINES_SQL = "SELECT DISTINCT file_id, line_no, value FROM log_lines"
+
+LOG_TEXT_LINES_SQL = "SELECT value FROM (SELECT DISTINCT file_id, line_no, value FROM log_lines)"
+
 # Statements by report name.
 REPORT_SQL = {
     "line_count": LINE_COUNT_SQL,
@@ -438,4 +477,25 @@ REPORT_SQL = {
     "usage_by_server_role": USAGE_BY_SERVER_ROLE_SQL,
     "client_sessions": CLIENT_SESSIONS_SQL,
     "session_entry_ontologies": SESSION_ENTRY_ONTOLOGIES_SQL,
+    "lines_without_bots": LINES_WITHOUT_BOTS_SQL,
+    "lines_without_bots_strict": LINES_WITHOUT_BOTS_STRICT_SQL,
+    "line_dates": LINE_DATES_SQL,
+    "ontology_paths": ONTOLOGY_PATHS_SQL,
+    "well_formed_records": WELL_FORMED_RECORDS_SQL,
+    "successful_records": SUCCESSFUL_RECORDS_SQL,
+    "api_success_records": API_SUCCESS_RECORDS_SQL,
+    "records_without_assets": RECORDS_WITHOUT_ASSETS_SQL,
+    "records_without_graph": RECORDS_WITHOUT_GRAPH_SQL,
+    "ui_records": UI_RECORDS_SQL,
+    "allow_listed_records": ALLOW_LISTED_RECORDS_SQL,
+    "merged_usage_counts": MERGED_USAGE_SQL,
+    "api_records_as_json": API_RECORDS_AS_JSON_SQL,
+    "heavy_hitter_clients": HEAVY_HITTER_CLIENTS_SQL,
+    "custom_analysis": API_RECORDS_AS_JSON_SQL,
+    "usage_upsert": ONTOLOGY_MONTHLY_USAGE_SQL,
+    "streaming_ontology_usage": ONTOLOGY_MONTHLY_USAGE_SQL,
+    "streaming_clean_request_count": CLEAN_REQUEST_COUNT_SQL,
+    "streaming_api_monthly": API_MONTHLY_REQUESTS_SQL,
+    "streaming_quarantine": QUARANTINE_UNPARSED_LINES_SQL,
+    "streaming_server_usage_merge": MERGED_USAGE_SQL,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from logtally.plans import bots, clients, files, forecast, merge, records, traffic, upsert, usage
+from logtally.plans import bots, clients, files, forecast, merge, records, steps, traffic, upsert, usage
 from logtally.streaming import jobs as streaming
 
 REPORTS = {
@@ -70,6 +70,19 @@ REPORTS = {
     "quarantine_unparsed_lines": records.quarantine_unparsed_lines,
     "custom_analysis": records.api_request_analysis,
     "usage_upsert": upsert.usage_upsert,
+    "lines_without_bots": steps.lines_without_bots,
+    "lines_without_bots_strict": steps.lines_without_bots_strict,
+    "line_dates": steps.line_dates,
+    "ontology_paths": steps.ontology_paths,
+    "well_formed_records": steps.well_formed_records,
+    "successful_records": steps.successful_records,
+    "api_success_records": steps.api_success_records,
+    "records_without_assets": steps.records_without_assets,
+    "records_without_graph": steps.records_without_graph,
+    "ui_records": steps.ui_records,
+    "allow_listed_records": steps.allow_listed_records,
+    "merged_usage_counts": steps.merged_usage_counts,
+    "api_records_as_json": steps.api_records_as_json,
     "usage_forecast": forecast.usage_forecast,
     "streaming_ontology_usage": streaming.streaming_ontology_usage,
     "streaming_clean_request_count": streaming.streaming_clean_request_count,

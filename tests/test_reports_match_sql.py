@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from logtally.plans import clients, duckdb_sql, files, merge, records, traffic, usage
+from logtally.plans import clients, duckdb_sql, files, merge, records, steps, traffic, upsert, usage
+from logtally.streaming import jobs as streaming
 from tests.conftest import assert_same_rows, data_dir, duckdb_for
 
 JOBS = {
@@ -63,6 +64,27 @@ JOBS = {
     "usage_by_server_role": files.usage_by_server_role,
     "client_sessions": clients.client_sessions,
     "session_entry_ontologies": clients.session_entry_ontologies,
+    "lines_without_bots": steps.lines_without_bots,
+    "lines_without_bots_strict": steps.lines_without_bots_strict,
+    "line_dates": steps.line_dates,
+    "ontology_paths": steps.ontology_paths,
+    "well_formed_records": steps.well_formed_records,
+    "successful_records": steps.successful_records,
+    "api_success_records": steps.api_success_records,
+    "records_without_assets": steps.records_without_assets,
+    "records_without_graph": steps.records_without_graph,
+    "ui_records": steps.ui_records,
+    "allow_listed_records": steps.allow_listed_records,
+    "merged_usage_counts": steps.merged_usage_counts,
+    "api_records_as_json": steps.api_records_as_json,
+    "heavy_hitter_clients": clients.heavy_hitter_clients,
+    "custom_analysis": records.api_request_analysis,
+    "usage_upsert": upsert.usage_upsert,
+    "streaming_ontology_usage": streaming.streaming_ontology_usage,
+    "streaming_clean_request_count": streaming.streaming_clean_request_count,
+    "streaming_api_monthly": streaming.streaming_api_monthly,
+    "streaming_quarantine": streaming.streaming_quarantine,
+    "streaming_server_usage_merge": streaming.streaming_server_usage_merge,
 }
 
 _CONNECTIONS = {}
@@ -83,4 +105,4 @@ def test_report_matches_sql(spark, sample, name):
 
 
 def test_every_statement_has_a_job():
-    assert set(duckdb_sql.REPORT_SQL) - {"server_usage_load"} == set(JOBS)
+    assert set(duckdb_sql.REPORT_SQL) - {"server_usage_load", "log_text_lines"} == set(JOBS)

@@ -411,6 +411,25 @@ ALLOW_LISTED_RECORDS_SQL = RECORDS_CTE + "SELECT " + ACCESS_COLUMNS + ", ontolog
 
 API_RECORDS_AS_JSON_SQL = RECORDS_CTE + "SELECT " + ACCESS_COLUMNS + " FROM api_cleaned"
 
+USAGE_FORECAST_SQL = RECORDS_CTE + """
+, usage_months AS (SELECT *, year * 12 + month - 1 AS t FROM usage WHERE year IS NOT NULL AND month IS NOT NULL),
+sums AS (
+  SELECT ontology, min(t) AS t0, CAST(sum(count) AS DOUBLE) AS sy, sum(CAST(t AS DOUBLE) * count) AS sty,
+         arg_max(count, t) AS latest_count, max(t) AS latest,
+         (SELECT max(t) FROM usage_months) AS last_t
+  FROM usage_months GROUP BY ontology),
+fit AS (
+  SELECT *, CAST(last_t - t0 + 1 AS DOUBLE) AS n FROM sums),
+coef AS (
+  SELECT *, n * (n - 1) / 2 AS s1, (n - 1) * n * (2 * n - 1) / 6 AS s2, sty - t0 * sy AS ssy FROM fit),
+slope AS (
+  SELECT *, CASE WHEN n * s2 - s1 * s1 > 0 THEN (n * ssy - s1 * sy) / (n * s2 - s1 * s1) ELSE 0.0 END AS b
+  FROM coef)
+SELECT ontology, CAST(floor((last_t + 1) / 12) AS INTEGER) AS year, CAST((last_t + 1) % 12 + 1 AS INTEGER) AS month,
+       greatest((sy - b * s1) / n + b * n, 0.0) AS forecast, b AS trend, CAST(n AS BIGINT) AS history_months,
+       CASE WHEN latest = last_t THEN latest_count ELSE 0 END AS last_count
+FROM slope"""
+
 HEAVY_HITTER_CLIENTS_SQL = RECORDS_CTE + """
 , per_client AS (SELECT remote_ip, count(*) AS requests FROM cleaned WHERE remote_ip <> '' GROUP BY ALL)
 SELECT remote_ip, requests AS requests_estimate FROM per_client
@@ -491,6 +510,7 @@ REPORT_SQL = {
     "merged_usage_counts": MERGED_USAGE_SQL,
     "api_records_as_json": API_RECORDS_AS_JSON_SQL,
     "heavy_hitter_clients": HEAVY_HITTER_CLIENTS_SQL,
+    "usage_forecast": USAGE_FORECAST_SQL,
     "custom_analysis": API_RECORDS_AS_JSON_SQL,
     "usage_upsert": ONTOLOGY_MONTHLY_USAGE_SQL,
     "streaming_ontology_usage": ONTOLOGY_MONTHLY_USAGE_SQL,

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from logtally.plans import clients, duckdb_sql, files, merge, records, steps, traffic, upsert, usage
+from logtally.plans import clients, duckdb_sql, files, forecast, merge, records, steps, traffic, upsert, usage
 from logtally.streaming import jobs as streaming
 from tests.conftest import assert_same_rows, data_dir, duckdb_for
 
@@ -78,6 +78,7 @@ JOBS = {
     "merged_usage_counts": steps.merged_usage_counts,
     "api_records_as_json": steps.api_records_as_json,
     "heavy_hitter_clients": clients.heavy_hitter_clients,
+    "usage_forecast": forecast.usage_forecast,
     "custom_analysis": records.api_request_analysis,
     "usage_upsert": upsert.usage_upsert,
     "streaming_ontology_usage": streaming.streaming_ontology_usage,

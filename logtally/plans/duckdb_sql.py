@@ -430,6 +430,28 @@ SELECT ontology, CAST(floor((last_t + 1) / 12) AS INTEGER) AS year, CAST((last_t
        CASE WHEN latest = last_t THEN latest_count ELSE 0 END AS last_count
 FROM slope"""
 
+# Reachability by recursion over address pairs that share an agent: a
+# statement of the result for sample-sized data, not a way to compute it.
+BOT_CLUSTER_COMPONENTS_SQL = RECORDS_CTE.replace("WITH extracted", "WITH RECURSIVE extracted") + """
+, agent_edges AS (
+  SELECT DISTINCT remote_ip AS ip, user_agent AS agent FROM records
+  WHERE remote_ip <> '' AND user_agent NOT IN ('', '-')),
+nodes AS (SELECT DISTINCT remote_ip AS ip FROM records WHERE remote_ip <> ''),
+linked AS (SELECT DISTINCT a.ip AS a, b.ip AS b FROM agent_edges a JOIN agent_edges b ON a.agent = b.agent),
+reach(ip, label) AS (
+  SELECT ip, ip FROM nodes
+  UNION
+  SELECT l.b, r.label FROM reach r JOIN linked l ON l.a = r.ip),
+labels AS (SELECT ip, min(label) AS component FROM reach GROUP BY ip),
+agent_components AS (
+  SELECT e.agent, min(l.component) AS component FROM agent_edges e JOIN labels l ON e.ip = l.ip GROUP BY e.agent),
+sizes AS (SELECT component, count(*) AS clients FROM labels GROUP BY component),
+agent_sizes AS (
+  SELECT component, count(*) AS agents, bool_or(contains(agent, 'bot') OR contains(agent, 'crawler')) AS flagged
+  FROM agent_components GROUP BY component)
+SELECT l.ip AS remote_ip, l.component, s.clients, coalesce(a.agents, 0) AS agents, coalesce(a.flagged, false) AS flagged
+FROM labels l JOIN sizes s ON l.component = s.component LEFT JOIN agent_sizes a ON l.component = a.component"""
+
 HEAVY_HITTER_CLIENTS_SQL = RECORDS_CTE + """
 , per_client AS (SELECT remote_ip, count(*) AS requests FROM cleaned WHERE remote_ip <> '' GROUP BY ALL)
 SELECT remote_ip, requests AS requests_estimate FROM per_client
@@ -511,6 +533,7 @@ REPORT_SQL = {
     "api_records_as_json": API_RECORDS_AS_JSON_SQL,
     "heavy_hitter_clients": HEAVY_HITTER_CLIENTS_SQL,
     "usage_forecast": USAGE_FORECAST_SQL,
+    "bot_cluster_components": BOT_CLUSTER_COMPONENTS_SQL,
     "custom_analysis": API_RECORDS_AS_JSON_SQL,
     "usage_upsert": ONTOLOGY_MONTHLY_USAGE_SQL,
     "streaming_ontology_usage": ONTOLOGY_MONTHLY_USAGE_SQL,

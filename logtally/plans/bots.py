@@ -71,12 +71,12 @@ def score_clients(features: DataFrame, labels: DataFrame, threshold: float = 0.5
     """
     train = (features.join(labels, on="remote_ip")
              .withColumn("label", F.col("automated").cast("double")))
-    pipeline = Pipeline(stages=[
+    workflow = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="_features", labelCol="label", regParam=0.01, maxIter=200),
     ])
-    model = pipeline.fit(train)
+    model = workflow.fit(train)
     scored = model.transform(features).withColumn("score", vector_to_array("probability")[1])
     return scored.select("remote_ip", "score", (F.col("score") >= F.lit(threshold)).alias("automated"))
 

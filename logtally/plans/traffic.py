@@ -100,8 +100,10 @@ def api_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def api_stages(lines: DataFrame) -> DataFrame:
-    """Total, without bots, included (successful API) and cleaned rows."""
-    records = parse_records(lines)
+    """Total, without bots, included (successful API) and cleaned rows.
+
+    Bot lines only count towards the total, so they are not parsed."""
+    records = parse_records(lines, skip=raw_line_mentions(lines, STRICT_BOT_TOKENS))
     return aggregate.stage_counts(records, [
         ("without_bots", ~raw_line_mentions(records, STRICT_BOT_TOKENS)),
         ("included", api_success()),
@@ -126,8 +128,10 @@ def ui_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ui_stages(lines: DataFrame) -> DataFrame:
-    """Total, without bots, included (status 200) and cleaned (non-API, non-asset) rows."""
-    records = parse_records(lines)
+    """Total, without bots, included (status 200) and cleaned (non-API, non-asset) rows.
+
+    Bot lines only count towards the total, so they are not parsed."""
+    records = parse_records(lines, skip=raw_line_mentions(lines, STRICT_BOT_TOKENS))
     return aggregate.stage_counts(records, [
         ("without_bots", ~raw_line_mentions(records, STRICT_BOT_TOKENS)),
         ("included", status_ok()),

@@ -269,9 +269,12 @@ def ontology_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ontology_stages(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Total, without bots, included (status 200, allow-listed) and cleaned rows."""
+    """Total, without bots, included (status 200, allow-listed) and cleaned rows.
+
+    Bot lines only count towards the total, so they are not parsed."""
     listed = tables.allow_list(catalog).withColumn("_listed", F.lit(True))
-    records = add_ontology_path(parse_records(lines)).join(listed, on="ontology", how="left")
+    records = parse_records(lines, skip=raw_line_mentions(lines, STRICT_BOT_TOKENS))
+    records = add_ontology_path(records).join(listed, on="ontology", how="left")
     return aggregate.stage_counts(records, [
         ("without_bots", ~raw_line_mentions(records, STRICT_BOT_TOKENS)),
         ("included", status_ok() & F.col("_listed").isNotNull()),

@@ -452,6 +452,30 @@ agent_sizes AS (
 SELECT l.ip AS remote_ip, l.component, s.clients, coalesce(a.agents, 0) AS agents, coalesce(a.flagged, false) AS flagged
 FROM labels l JOIN sizes s ON l.component = s.component LEFT JOIN agent_sizes a ON l.component = a.component"""
 
+# HTML-form percent-decoding ('+' is a space, a malformed escape gives NULL).
+def _form_decode(text: str) -> str:
+    return ("(CASE WHEN regexp_matches({t}, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]$|$)') THEN NULL "
+            "ELSE url_decode(replace({t}, '+', ' ')) END)").format(t=text)
+
+
+TERM_POPULARITY_SQL = RECORDS_CTE + """
+, term_parts AS (
+  SELECT year, month, ontology,
+         regexp_extract(request, '[?&]iri=([^& ]*)', 1) AS param,
+         regexp_extract(request, '/terms/([^/? ]+)', 1) AS segment
+  FROM counted WHERE request_type = 'terms'),
+terms AS (
+  SELECT year, month, ontology,
+         CASE WHEN param <> '' THEN """ + _form_decode("param") + """
+              WHEN segment <> '' THEN """ + _form_decode(_form_decode("segment")) + """ END AS iri
+  FROM term_parts),
+per_term AS (
+  SELECT year, month, ontology, iri, count(*) AS requests FROM terms WHERE iri <> '' GROUP BY ALL)
+SELECT * FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY year, month, ontology ORDER BY requests DESC) AS INTEGER) AS rank
+  FROM per_term)
+WHERE rank <= 10"""
+
 HEAVY_HITTER_CLIENTS_SQL = RECORDS_CTE + """
 , per_client AS (SELECT remote_ip, count(*) AS requests FROM cleaned WHERE remote_ip <> '' GROUP BY ALL)
 SELECT remote_ip, requests AS requests_estimate FROM per_client
@@ -534,6 +558,7 @@ REPORT_SQL = {
     "heavy_hitter_clients": HEAVY_HITTER_CLIENTS_SQL,
     "usage_forecast": USAGE_FORECAST_SQL,
     "bot_cluster_components": BOT_CLUSTER_COMPONENTS_SQL,
+    "term_popularity": TERM_POPULARITY_SQL,
     "custom_analysis": API_RECORDS_AS_JSON_SQL,
     "usage_upsert": ONTOLOGY_MONTHLY_USAGE_SQL,
     "streaming_ontology_usage": ONTOLOGY_MONTHLY_USAGE_SQL,

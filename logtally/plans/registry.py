@@ -41,6 +41,7 @@ REPORTS = {
     "sampled_usage_estimate": usage.sampled_usage_estimate,
     "referer_source_usage": usage.referer_source_usage,
     "retired_ontology_requests": usage.retired_ontology_requests,
+    "term_popularity": usage.term_popularity,
     "monthly_active_clients": clients.monthly_active_clients,
     "client_monthly_activity": clients.client_monthly_activity,
     "top_clients_by_month": clients.top_clients_by_month,

@@ -323,3 +323,26 @@ def retired_ontology_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                .select(F.col("ontology_id").alias("ontology"), "retired_on"))
     late = rows.join(retired, on="ontology").filter(F.col("log_date") > F.col("retired_on"))
     return aggregate.count_by_month_ontology(late)
+
+
+def requested_term(request: str = "request") -> F.Column:
+    """The term IRI a ``terms`` request names, decoded; NULL when none.
+
+    Two forms: a query parameter ``iri=`` (percent-encoded once) or the path
+    segment after ``/terms/`` (percent-encoded twice).  Decoding follows HTML
+    form rules (``+`` is a space); a malformed escape gives NULL.
+    """
+    param = F.regexp_extract(request, r"[?&]iri=([^& ]*)", 1)
+    segment = F.regexp_extract(request, r"/terms/([^/? ]+)", 1)
+    iri = (F.when(param != F.lit(""), F.try_url_decode(param))
+           .when(segment != F.lit(""), F.try_url_decode(F.try_url_decode(segment))))
+    return F.when(iri != F.lit(""), iri)
+
+
+def term_popularity(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most requested term IRIs per calendar month and allow-listed
+    ontology (counted ``terms`` requests), ties kept."""
+    rows = _counted(spark, data_dir).filter(F.col("request_type") == F.lit("terms"))
+    rows = rows.select(*USAGE_KEYS, requested_term().alias("iri")).filter(F.col("iri").isNotNull())
+    per_term = aggregate.count_by(rows, USAGE_KEYS + ["iri"], name="requests")
+    return top_k_with_ties(per_term, USAGE_KEYS, "requests", k)

@@ -126,3 +126,20 @@ def test_single_pass_groups_equal_per_group_extraction(spark):
     for r in out:
         assert r.matched == r.want_matched
         assert [r["g%d" % i] for i in range(1, 8)] == [r["w%d" % i] for i in range(1, 8)]
+
+
+def test_requested_term_forms(spark):
+    from logtally.plans.usage import requested_term
+
+    # Made-up requests: query form, double-encoded path form, a malformed
+    # escape, a plus sign and requests without a term.
+    cases = [
+        ("GET /x/ontologies/go/terms?iri=http%3A%2F%2Fex.org%2FGO_1&lang=en HTTP/1.1", "http://ex.org/GO_1"),
+        ("GET /x/ontologies/go/terms/http%253A%252F%252Fex.org%252FGO_2/children HTTP/1.1", "http://ex.org/GO_2"),
+        ("GET /x/ontologies/go/terms?iri=bad%zz HTTP/1.1", None),
+        ("GET /x/ontologies/go/terms?iri=a+b HTTP/1.1", "a b"),
+        ("GET /x/ontologies/go/terms HTTP/1.1", None),
+        ("GET /x/ontologies/go/terms?iri= HTTP/1.1", None),
+    ]
+    df = spark.createDataFrame([(r,) for r, _ in cases], "request string")
+    assert [r[0] for r in df.select(requested_term()).collect()] == [want for _, want in cases]

@@ -80,6 +80,7 @@ JOBS = {
     "heavy_hitter_clients": clients.heavy_hitter_clients,
     "usage_forecast": forecast.usage_forecast,
     "bot_cluster_components": bots.bot_cluster_components,
+    "term_popularity": usage.term_popularity,
     "custom_analysis": records.api_request_analysis,
     "usage_upsert": upsert.usage_upsert,
     "streaming_ontology_usage": streaming.streaming_ontology_usage,

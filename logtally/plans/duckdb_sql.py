@@ -476,6 +476,18 @@ SELECT * FROM (
   FROM per_term)
 WHERE rank <= 10"""
 
+SEARCH_TEXT_USAGE_SQL = RECORDS_CTE + """
+, searches AS (
+  SELECT year, month, CASE WHEN contains(request, '/api') THEN 'api' ELSE 'ui' END AS channel,
+         lower(""" + _form_decode("regexp_extract(request, '[?&]q=([^& ]*)', 1)") + """) AS search_text
+  FROM cleaned WHERE status = '200' AND contains(request, '/search?')),
+per_text AS (
+  SELECT year, month, channel, search_text, count(*) AS searches FROM searches WHERE search_text <> '' GROUP BY ALL)
+SELECT * FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY year, month, channel ORDER BY searches DESC) AS INTEGER) AS rank
+  FROM per_text)
+WHERE rank <= 10"""
+
 HEAVY_HITTER_CLIENTS_SQL = RECORDS_CTE + """
 , per_client AS (SELECT remote_ip, count(*) AS requests FROM cleaned WHERE remote_ip <> '' GROUP BY ALL)
 SELECT remote_ip, requests AS requests_estimate FROM per_client
@@ -559,6 +571,7 @@ REPORT_SQL = {
     "usage_forecast": USAGE_FORECAST_SQL,
     "bot_cluster_components": BOT_CLUSTER_COMPONENTS_SQL,
     "term_popularity": TERM_POPULARITY_SQL,
+    "search_text_usage": SEARCH_TEXT_USAGE_SQL,
     "custom_analysis": API_RECORDS_AS_JSON_SQL,
     "usage_upsert": ONTOLOGY_MONTHLY_USAGE_SQL,
     "streaming_ontology_usage": ONTOLOGY_MONTHLY_USAGE_SQL,

@@ -18,6 +18,7 @@ REPORTS = {
     "static_asset_requests": traffic.static_asset_requests,
     "bot_traffic_by_agent": traffic.bot_traffic_by_agent,
     "request_method_mix": traffic.request_method_mix,
+    "search_text_usage": traffic.search_text_usage,
     "ontology_monthly_usage": usage.ontology_monthly_usage,
     "lenient_ontology_usage": usage.lenient_ontology_usage,
     "ui_ontology_monthly_usage": usage.ui_ontology_monthly_usage,

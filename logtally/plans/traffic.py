@@ -26,6 +26,7 @@ from logtally.operators.filters import (
     status_ok,
 )
 from logtally.operators.parse import ACCESS_FIELDS, parse_records
+from logtally.operators.ranking import top_k_with_ties
 from logtally.sources import tables
 from logtally.sources.reports import write_json_lines
 from logtally.sources.storage import new_work_dir
@@ -171,3 +172,21 @@ def request_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     protocol = F.regexp_extract("request", r" (HTTP/[0-9.]+)$", 1)
     rows = records.select("year", "month", method.alias("method"), protocol.alias("protocol"))
     return aggregate.count_by(rows, ["year", "month", "method", "protocol"], name="lines")
+
+
+def search_text_usage(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """What users look for: per calendar month and channel (``api`` or
+    ``ui``), the ``k`` most frequent search texts of successful cleaned
+    searches, ties kept.
+
+    The text is the ``q=`` parameter, decoded by HTML form rules (``+`` is a
+    space; a malformed escape drops the search) and lower-cased.
+    """
+    lines = keep_lines_containing(tables.log_lines(spark, data_dir), [OK_STATUS_FRAGMENT, "/search?"])
+    rows = clean_requests(lines).filter(status_ok() & F.col("request").contains("/search?"))
+    text = F.lower(F.try_url_decode(F.regexp_extract("request", r"[?&]q=([^& ]*)", 1)))
+    channel = F.when(F.col("request").contains(API_TOKEN), F.lit("api")).otherwise(F.lit("ui"))
+    searches = rows.select("year", "month", channel.alias("channel"), text.alias("search_text"))
+    searches = searches.filter(F.col("search_text") != F.lit(""))
+    per_text = aggregate.count_by(searches, ["year", "month", "channel", "search_text"], name="searches")
+    return top_k_with_ties(per_text, ["year", "month", "channel"], "searches", k)

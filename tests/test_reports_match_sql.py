@@ -81,6 +81,7 @@ JOBS = {
     "usage_forecast": forecast.usage_forecast,
     "bot_cluster_components": bots.bot_cluster_components,
     "term_popularity": usage.term_popularity,
+    "search_text_usage": traffic.search_text_usage,
     "custom_analysis": records.api_request_analysis,
     "usage_upsert": upsert.usage_upsert,
     "streaming_ontology_usage": streaming.streaming_ontology_usage,

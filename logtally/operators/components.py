@@ -1,16 +1,12 @@
-"""Connected components of a two-sided graph, as iterated DataFrame joins.
+"""Connected components as iterated DataFrame joins.
 
-Nodes on the left (client addresses) and on the right (user-agent strings)
-are linked by edges.  Each left node is labelled with the smallest left node
-of its component.  Every round pulls the smallest label across the edges in
-both directions (two group-by-min aggregations) and then jumps each label to
-its own label's label, which halves path lengths, so the number of rounds
-grows with the logarithm of the component diameter rather than the diameter.
+Every node is labelled with the smallest node of its component.  A round pulls the
+smallest label over a node's links and jumps each label to its own label's label,
+which halves path lengths.  Labels only ever fall, so the rounds end by themselves.
 
-Nothing is collected: edges and labels stay distributed, partial aggregation
-absorbs hub nodes (one agent string shared by most clients), and the label
-table is checkpointed to the session's checkpoint folder each round so the
-lineage stays short and a lost executor only repeats the current round.
+Edges and labels stay distributed.  Both are written to the session's checkpoint
+folder, so that the lineage stays short, a lost executor repeats one round at most,
+and Spark can split a join on a node that has very many links.
 """
 
 from __future__ import annotations
@@ -21,45 +17,43 @@ from pyspark.sql import functions as F
 from logtally.sources.storage import checkpoint_root
 
 
-def _pull_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """One round: smallest label over left -> right -> left, then pointer jumping.
-
-    Returns ``left, label, changed``.
-    """
-    right = (edges.join(labels, on="left", how="inner")
-             .groupBy("right").agg(F.min("label").alias("label")))
-    back = (edges.join(right, on="right", how="inner")
-            .groupBy("left").agg(F.min("label").alias("pulled")))
-    merged = (labels.join(back, on="left", how="left")
-              .select("left", F.col("label").alias("old"),
-                      F.least("label", F.coalesce("pulled", "label")).alias("label")))
-    parent = merged.select(F.col("left").alias("label"), F.col("label").alias("grand"))
-    jumped = merged.join(parent, on="label", how="left")
-    label = F.least("label", F.coalesce("grand", "label"))
-    return jumped.select("left", label.alias("label"), (label != F.col("old")).alias("changed"))
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and read it from there."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
 
 
-def left_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Label every left node with the smallest left node connected to it.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label the nodes of ``edges`` (its first two columns, in either direction).
 
-    ``nodes`` has one column ``left`` (distinct); ``edges`` has ``left`` and
-    ``right`` (distinct pairs) and should be materialised (see
-    ``materialise``), as every round reads it twice.  Returns ``left, label``.
+    Returns ``node, label``, one row per node that has a link; a null end links nothing.
     """
-    checkpoint_root(nodes.sparkSession)
-    labels = nodes.select("left", F.col("left").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        updated = _pull_labels(edges, labels).checkpoint()
-        labels = updated.select("left", "label")
-        if updated.filter(F.col("changed")).limit(1).count() == 0:
+    a, b = edges.columns[:2]
+    one_way = edges.where(F.col(a) != F.col(b)).select(F.col(a).alias("node"), F.col(b).alias("other"))
+    links = materialise(one_way.union(one_way.select("other", "node")).distinct())
+    labels = materialise(links.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("label")))
+    while True:
+        pulled = (links.join(labels.select(F.col("node").alias("other"), F.col("label").alias("pulled")), "other")
+                  .groupBy("node").agg(F.min("pulled").alias("pulled")))
+        parents = labels.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+        moved = F.least("label", "pulled", "grand")
+        updated = materialise(labels.join(pulled, "node").join(parents, "label").select("node", moved.alias("label"), (moved < F.col("label")).alias("changed")))
+        labels = updated.select("node", "label")
+        if updated.where("changed").isEmpty():
             return labels
-    raise RuntimeError("components did not converge in %d rounds" % max_rounds)
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and read it from there."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+def left_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every left node of a two-sided graph with the smallest left node connected to it.
+
+    ``nodes`` has one column ``left`` (distinct); ``edges`` has ``left`` and
+    ``right``.  Left nodes that share a right one are linked to the smallest of
+    them, which keeps every connection.  Returns ``left, label``.
+    """
+    smallest = materialise(edges.groupBy("right").agg(F.min("left").alias("smallest")))
+    labels = connected_components(edges.join(smallest, "right").select("left", "smallest"))
+    return (nodes.join(labels.withColumnRenamed("node", "left"), "left", "left")
+            .select("left", F.coalesce("label", "left").alias("label")))
 
 
 def right_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:

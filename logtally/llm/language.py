@@ -95,10 +95,14 @@ class LanguageModel:
 
 def fit_languages(docs: DataFrame, most: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``text, lang``; rows where either is null teach nothing."""
-    known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", F.xxhash64("text").alias("row"), F.col("text").cast("binary").alias("text"))
+    known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("row"))
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    languages = sorted(counts)
+    # Twice the wanted texts by their hashes, as copies count once, and then the exact number.
+    share = F.element_at(F.create_map(*(F.lit(x) for lang in languages for x in (lang, 2.0 * most / counts[lang]))), F.col("lang")) if languages else F.lit(0.0)
     order = Window.partitionBy("lang").orderBy("row")
-    rows = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= most)
-    languages = sorted(r["lang"] for r in known.select("lang").distinct().collect())
+    rows = (known.where(F.pmod("row", F.lit(1 << 30)) < share * (1 << 30)).dropDuplicates(["lang", "row"])
+            .withColumn("n", F.row_number().over(order)).where(F.col("n") <= most))
     families = sorted({family_of(x) for x in languages})
     machines = [(f, "") for f in families if len(families) > 1]
     machines += [pair for pair in combinations(languages, 2) if family_of(pair[0]) == family_of(pair[1])]

@@ -132,7 +132,7 @@ def fit_languages(docs: DataFrame, most: int = TEXTS_PER_LANGUAGE) -> LanguageMo
 
 
 def add_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1).
+    """``docs`` with ``lang_pred`` and ``score`` (0 to 1), in place of such columns if there are any.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every
     text if the model has learnt no language.
@@ -148,4 +148,4 @@ def add_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
         found = F.when(F.col("text").rlike(r"\p{L}"), predict(F.col("text").cast("binary"))).otherwise(undetermined)
     marked = docs.withColumn("_language", found)
-    return marked.select(*[marked[c] for c in docs.columns], "_language.lang_pred", "_language.score")
+    return marked.select(*[marked[c] for c in docs.columns if c not in ("lang_pred", "score")], "_language.lang_pred", "_language.score")

@@ -22,6 +22,7 @@ from logtally.sources.storage import new_work_dir
 WORD = r"[^\x20\x09-\x0D]+"
 #: Slices of the sampling order that are summed before the last document is looked for.
 SLICES = 4_096
+ADDED = ("size", "source_size", "target", "copies")
 
 
 def word_count(text: str = "text") -> Column:
@@ -49,6 +50,8 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
 def add_copies(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, chance: Column | None = None, seed: int = 1) -> DataFrame:
     """``docs`` with ``size, source_size, target`` and ``copies``, how often the mix takes a row.
 
+    These four replace existing columns of the same name.
+
     ``docs`` has ``doc_id, text, source``; see ``source_targets`` for the targets.  Within a
     source all documents are equally likely, or the likelier the higher ``chance`` (a
     positive number) is.  A source's words differ from its target by half of one document
@@ -56,15 +59,20 @@ def add_copies(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     result depends on the rows and the seed only.
     """
     u = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
-    sized = docs.withColumns({"size": word_count(), "_odds": u / (1 - u) / (F.lit(1.0) if chance is None else chance)})
-    lean = materialise(sized.select("doc_id", "source", "size", "_odds"))
+    odds = u / (1 - u) / (F.lit(1.0) if chance is None else chance)
+    sized = docs.select("doc_id", "source", word_count().alias("size"), odds.alias("_odds"), F.struct(*_columns(docs)).alias("_row"))
+    lean = materialise(sized.drop("_row"))
     plan = _plan(lean, source_targets(lean.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most))
     path = new_work_dir(docs.sparkSession, "mix")  # a file tells Spark its size, so that it broadcasts only a small plan
     plan.write.parquet(path)
     plan = docs.sparkSession.read.parquet(path).withColumnRenamed("source", "_source")
     taken = F.coalesce(F.struct("_odds", "doc_id") <= F.col("last"), F.lit(False)).cast("int")
     return (sized.join(plan, F.col("source").eqNullSafe(F.col("_source")), "left")
-            .select(*[F.col("`%s`" % c) for c in docs.columns], "size", "source_size", "target", (F.col("whole") + taken).alias("copies")))
+            .select(*[F.col("_row")[c].alias(c) for c in docs.columns if c not in ADDED], "size", "source_size", "target", (F.col("whole") + taken).alias("copies")))
+
+
+def _columns(docs: DataFrame) -> list[Column]:
+    return [F.col("`%s`" % c) for c in docs.columns]
 
 
 def _plan(docs: DataFrame, targets: DataFrame) -> DataFrame:
@@ -87,5 +95,6 @@ def _plan(docs: DataFrame, targets: DataFrame) -> DataFrame:
 
 def mixed(docs: DataFrame, weights: list[float], share: float = 1.5) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them."""
-    return (add_copies(docs, weights, share).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .where("copies > 0").select(*docs.columns))
+    whole = docs.select("doc_id", "source", "text", F.struct(*_columns(docs)).alias("_whole"))
+    return (add_copies(whole, weights, share).where("copies > 0")
+            .select("_whole", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")).select("_whole.*"))

@@ -44,8 +44,9 @@ def add_shard(rows: DataFrame, key: str, shards: list[str], slots: int = SLOTS)
     """``rows`` with ``slot`` and ``shard``, by the value of column ``key``.
 
     Equal keys share a shard, and so do all rows whose key is null.  The table that is
-    broadcast has ``slots`` rows, whatever the input.  The columns must not exist yet.
+    broadcast has ``slots`` rows, whatever the input.  Both columns
+    replace existing ones of the same name.
     """
     table = F.broadcast(slot_table(rows.sparkSession, shards, slots))
-    placed = rows.withColumn("slot", F.pmod(F.xxhash64(F.col(key)), F.lit(slots)).cast("int"))
-    return placed.join(table, "slot", "left").select(*rows.columns, "slot", "shard")
+    rows = rows.withColumn("_slot", F.pmod(F.xxhash64(F.col(key)), F.lit(slots)).cast("int")).drop("slot", "shard")
+    return rows.join(table, F.col("_slot") == F.col("slot"), "left").drop("_slot")

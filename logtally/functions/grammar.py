@@ -52,17 +52,3 @@ API_TOKEN = "/api"
 
 # Status text of a successful request.
 OK_STATUS = "200"
-
-# Default allow-list for deployments without an ontology catalog table:
-# 167 public ontology identifiers, sorted.
-DEFAULT_ALLOW_LIST = tuple("""
-aeo agro amphx apo apollo_sv aro bco bfo bspo bto caro cdao chebi cheminf chiro chmo cido cio cl
-clo clyh cmo cob cro cteno cvdo ddanat ddpheno dideo doid dpo dron duo eco ecocore ecto emapa envo
-ero eupath exo fao fbbi fbbt fbcv fbdv flopo fma fobi foodon fovt fypo gaz genepio geno geo gno go
-hancestro hao hom hp hsapdv htn iao iceo ico ido ino kisao labo ma mamo maxo mco mf mfmo mfoem
-mfomd mi miapa micro mmo mmusdv mod mondo mop mp mpath mpio mro ms nbo ncbitaxon ncit ncro nomen
-oae oarcs oba obcs obi obib ogg ogms ogsf ohd ohmi ohpi olatdv omiabis omit omo omp omrse ontoneo
-oostt opl opmi ornaseq ovae pato pco pdro pdumdv peco phipo plana planp po poro ppo pr psdo pw ro
-rs rxno sbo sepio so spd stato swo symp taxrank to trans tto txpo uberon uo upheno vo vt vto wbbt
-wbls wbphenotype xao xco xlmod xpo zeco zfa zfs zp
-""".split())

@@ -41,7 +41,7 @@ def is_parsed(lines: DataFrame) -> bool:
     return "matched" in lines.columns and "value" not in lines.columns
 
 
-def parse_records(lines: DataFrame, value: str = "value", skip=None) -> DataFrame:
+def parse_records(lines: DataFrame, value: str = "value", skip=None, pattern: str = RECORD_PATTERN) -> DataFrame:
     """Add the parsed fields to every row of ``lines``.
 
     Adds the nine access-record fields plus three helpers: ``matched`` (the
@@ -51,13 +51,14 @@ def parse_records(lines: DataFrame, value: str = "value", skip=None) -> DataFram
 
     ``skip`` is an optional Column: rows where it is true are not parsed
     (their fields stay empty), for reports that count such rows only by their
-    raw text.
+    raw text.  ``pattern`` is the line pattern, with the groups of
+    ``RECORD_PATTERN``, for logs that start with host names or IPv6 addresses.
     """
     if is_parsed(lines):
         return lines
     keep = [F.col(c) for c in lines.columns]
     text = F.col(value) if skip is None else F.when(~skip, F.col(value))
-    parts = lines.select(*keep, split_groups(text, RECORD_PATTERN, len(RECORD_FIELDS)).alias("_groups"))
+    parts = lines.select(*keep, split_groups(text, pattern, len(RECORD_FIELDS)).alias("_groups"))
     g = F.col("_groups")
     matched = F.coalesce(F.size(g) == len(RECORD_FIELDS) + 1, F.lit(False))
     fields = [F.when(matched, g[i + 1]).otherwise(F.lit("")).alias(name) for i, name in enumerate(RECORD_FIELDS)]

@@ -37,12 +37,14 @@ def agent_clusters(records: DataFrame) -> DataFrame:
     pairs = materialise(known.select(F.col("remote_ip").alias("left"), F.col("user_agent").alias("right")).distinct())
     nodes = pairs.select("left").distinct()
     edges = materialise(pairs.filter(~F.col("right").isin("", "-")))
-    labels = left_components(nodes, edges)
+    labels = materialise(left_components(nodes, edges))
     agents = (right_labels(edges, labels)
               .groupBy("label")
               .agg(F.count(F.lit(1)).alias("agents"), F.max(contains_any("right", BOT_TOKENS)).alias("flagged")))
     clients = labels.groupBy("label").agg(F.count(F.lit(1)).alias("clients"))
-    return (labels.join(clients, on="label").join(agents, on="label", how="left")
+    # Saved first, so that Spark can split the join on a cluster of very many addresses.
+    clusters = materialise(clients.join(agents, on="label", how="left"))
+    return (labels.join(clusters, on="label")
             .select(F.col("left").alias("remote_ip"), F.col("label").alias("component"), "clients",
                     F.coalesce("agents", F.lit(0)).cast("bigint").alias("agents"),
                     F.coalesce("flagged", F.lit(False)).alias("flagged")))

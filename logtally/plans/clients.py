@@ -8,7 +8,7 @@ so that address costs one partial row per task, never a task of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.columns import byte_value, utc_log_seconds
@@ -38,6 +38,21 @@ def monthly_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("year", "month", "requests", "clients"))
 
 
+def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clients first seen in a month come back in later months.
+
+    Per cohort (calendar month of a client's first cleaned request) and months
+    since then: clients active and their share of the cohort.
+    """
+    rows = clean_requests(tables.log_lines(spark, data_dir)).filter(_known_client())
+    active = rows.select("remote_ip", (F.col("year") * 12 + F.col("month") - 1).alias("_t")).distinct()
+    cohort = active.withColumn("_first", F.min("_t").over(Window.partitionBy("remote_ip")))
+    counts = cohort.groupBy("_first", (F.col("_t") - F.col("_first")).alias("months_later")).agg(F.count(F.lit(1)).alias("clients"))
+    everyone = F.max(F.when(F.col("months_later") == 0, F.col("clients"))).over(Window.partitionBy("_first"))
+    return counts.select(F.floor(F.col("_first") / 12).cast("int").alias("cohort_year"), (F.col("_first") % 12 + 1).alias("cohort_month"),
+                         "months_later", "clients", (F.col("clients") / everyone).alias("share"))
+
+
 def client_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client and calendar month: cleaned requests, API requests and
     distinct ontologies touched (ids taken from the request path, no allow-list)."""

@@ -109,6 +109,12 @@ SELECT user_agent, count(*) AS lines FROM records WHERE plain_bot GROUP BY ALL""
 
 ONTOLOGY_MONTHLY_USAGE_SQL = RECORDS_CTE + "SELECT year, month, ontology, count FROM usage"
 
+# Over the lines that the text files of the known deliveries hold.
+LOG_FOLDER_USAGE_SQL = RECORDS_CTE + """
+SELECT year, month, ontology, count(*) AS count
+FROM (SELECT DISTINCT file_id, line_no, year, month, ontology FROM counted WHERE file_id IN (SELECT file_id FROM log_files))
+GROUP BY year, month, ontology"""
+
 LENIENT_ONTOLOGY_USAGE_SQL = RECORDS_CTE + """
 SELECT year, month, ontology, count(*) AS count FROM records
 WHERE NOT plain_bot AND status = '200' AND listed AND NOT asset AND NOT contains(request, '/graph')
@@ -228,6 +234,13 @@ MONTHLY_ACTIVE_CLIENTS_SQL = RECORDS_CTE + """
 SELECT year, month, count(*) AS requests, count(DISTINCT CASE WHEN remote_ip <> '' THEN remote_ip END) AS clients
 FROM cleaned GROUP BY ALL"""
 
+CLIENT_RETENTION_SQL = RECORDS_CTE + """,
+active AS (SELECT DISTINCT remote_ip, year * 12 + month - 1 AS t FROM cleaned WHERE remote_ip <> ''),
+cohorts AS (SELECT *, min(t) OVER (PARTITION BY remote_ip) AS first FROM active)
+SELECT first // 12 AS cohort_year, first % 12 + 1 AS cohort_month, t - first AS months_later, count(*) AS clients,
+       count(*) / (SELECT count(DISTINCT remote_ip) FROM cohorts c WHERE c.first = cohorts.first) AS share
+FROM cohorts GROUP BY first, t"""
+
 CLIENT_MONTHLY_ACTIVITY_SQL = RECORDS_CTE + """
 SELECT year, month, remote_ip, count(*) AS requests,
        count(*) FILTER (WHERE contains(request, '/api')) AS api_requests,
@@ -275,6 +288,15 @@ SELECT f.server_id, c.year, c.month, c.ontology, count(*) AS count
 FROM counted c LEFT JOIN log_files f ON c.file_id = f.file_id
 GROUP BY ALL"""
 
+USAGE_REPORT_RECONCILIATION_SQL = RECORDS_CTE + """,
+both_sides AS (
+  SELECT server_id, year, month, ontology, 1 AS report_rows, coalesce(count, 0) AS reported, 0 AS counted FROM server_usage
+  UNION ALL
+  SELECT f.server_id, c.year, c.month, c.ontology, 0, 0, 1 FROM counted c LEFT JOIN log_files f ON c.file_id = f.file_id
+)
+SELECT server_id, year, month, ontology, sum(report_rows), sum(reported), sum(counted), sum(reported) - sum(counted)
+FROM both_sides GROUP BY ALL"""
+
 LOGS_TO_MERGED_RANKING_SQL = RECORDS_CTE + """
 SELECT year, month, ontology, count AS requests,
        percent_rank() OVER (PARTITION BY month ORDER BY count ASC NULLS FIRST) AS percent_rank
@@ -531,6 +553,8 @@ REPORT_SQL = {
     "utc_monthly_usage": UTC_MONTHLY_USAGE_SQL,
     "ontology_stage_counts": ONTOLOGY_STAGE_COUNTS_SQL,
     "monthly_active_clients": MONTHLY_ACTIVE_CLIENTS_SQL,
+    "client_retention": CLIENT_RETENTION_SQL,
+    "usage_report_reconciliation": USAGE_REPORT_RECONCILIATION_SQL,
     "client_monthly_activity": CLIENT_MONTHLY_ACTIVITY_SQL,
     "top_clients_by_month": TOP_CLIENTS_BY_MONTH_SQL,
     "duplicate_deliveries": DUPLICATE_DELIVERIES_SQL,

@@ -15,12 +15,13 @@ from pyspark.sql import types as T
 
 from logtally.functions.columns import utc_date_of
 from logtally.operators import aggregate
+from logtally.operators.components import materialise
 from logtally.operators.parse import parse_records
 from logtally.plans.merge import merged_ranking
 from logtally.plans.traffic import clean_requests
 from logtally.plans.usage import USAGE_KEYS, counted_rows
 from logtally.sources import tables
-from logtally.sources.reports import USAGE_CSV_SCHEMA
+from logtally.sources.reports import CSV_OPTIONS, USAGE_CSV_SCHEMA
 from logtally.sources.storage import new_work_dir
 
 
@@ -29,14 +30,14 @@ def repeated_deliveries(files: DataFrame) -> DataFrame:
 
     A delivery group is the files with the same path and checksum; its
     original is the earliest received, ties broken by the smaller file id.
-    The original is a ``min`` per group, combined map-side, then joined back:
-    a group re-delivered very many times stays a partial row per task, and
-    the join on its key can be split by adaptive execution, where a window
-    over the group would sort it in a single task.
+    The original is a ``min`` per group, combined map-side.  It is saved before
+    it is joined back, as Spark splits a join on a key with very many rows only
+    if the other side is not an aggregate of the same query.
     """
     group = ["path", "checksum"]
-    originals = files.groupBy(*group).agg(
-        F.min(F.struct("received_at", "file_id")).getField("file_id").alias("original_file_id"))
+    originals = materialise(files.groupBy(*group).agg(
+        F.min(F.struct("received_at", "file_id")).getField("file_id").alias("original_file_id"),
+        F.count(F.lit(1)).alias("_files")).filter(F.col("_files") > 1).drop("_files"))
     return (files.join(originals, on=group)
             .filter(F.col("file_id") != F.col("original_file_id"))
             .select("file_id", "path", "received_at", "original_file_id"))
@@ -64,15 +65,26 @@ def dedup_ontology_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: rows, distinct line numbers, unparseable rows and
-    the first and last valid logged date."""
+    the first and last valid logged date.
+
+    Line numbers are collected as bits, one bitmap per file and range of
+    numbers, so that no row per line is shuffled.
+    """
     records = parse_records(tables.log_lines(spark, data_dir))
-    return records.groupBy("file_id").agg(
+    ranges = records.groupBy("file_id", F.bitmap_bucket_number("line_no").alias("_range")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("line_no").alias("lines"),
+        F.bitmap_construct_agg(F.bitmap_bit_position("line_no")).alias("_lines"),
         F.count_if(~F.col("matched")).alias("unmatched"),
         F.min("log_date").alias("first_date"),
         F.max("log_date").alias("last_date"),
     )
+    return ranges.groupBy("file_id").agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.bitmap_count("_lines")).alias("lines"),
+        F.sum("unmatched").alias("unmatched"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    )
 
 
 def server_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,12 +117,28 @@ def server_ontology_usage(spark: SparkSession, data_dir: str, out_dir: str | Non
     report = usage_by_server(tables.log_lines(spark, data_dir), tables.log_files(spark, data_dir),
                              tables.ontologies(spark, data_dir))
     (report.repartition("server_id").write.mode("overwrite").partitionBy("server_id")
-     .option("header", True).csv(out_dir))
+     .options(**CSV_OPTIONS).csv(out_dir))
     schema = T.StructType(USAGE_CSV_SCHEMA.fields + [T.StructField("server_id", T.IntegerType())])
-    written = spark.read.schema(schema).option("header", True).csv(out_dir)
+    written = spark.read.schema(schema).options(**CSV_OPTIONS).csv(out_dir)
     return written.select("server_id", *USAGE_KEYS, "count")
 
 
+def usage_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usage that servers reported, beside the usage counted in their logs.
+
+    One row per server, month and ontology of either side, with the difference
+    (reported minus counted), also where it is 0.
+    """
+    keys = ["server_id", *USAGE_KEYS]
+    none = F.lit(0).cast("bigint")
+    reported = tables.server_usage(spark, data_dir).select(
+        *keys, F.lit(1).alias("report_rows"), F.coalesce("count", none).alias("reported"), none.alias("counted"))
+    counted = usage_by_server(tables.log_lines(spark, data_dir), tables.log_files(spark, data_dir), tables.ontologies(spark, data_dir))
+    both = reported.unionByName(counted.select(*keys, F.lit(0).alias("report_rows"), none.alias("reported"), F.col("count").alias("counted")))
+    return (both.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in ("report_rows", "reported", "counted")))
+            .withColumn("difference", F.col("reported") - F.col("counted")))
+
+
 def logs_to_merged_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw logs to the ranking: per-server usage merged across servers
     and ranked within each month number."""
@@ -143,8 +171,8 @@ def hourly_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     to the file's server (NULL for unknown files).
     """
     rows = clean_requests(tables.log_lines(spark, data_dir))
-    rows = rows.select("file_id", (F.weekday("log_date") + 1).alias("weekday"),
-                       F.substring("date_time", 13, 2).try_cast("int").alias("hour"))
+    hour = F.substring("date_time", 13, 2).try_cast("int")
+    rows = rows.select("file_id", (F.weekday("log_date") + 1).alias("weekday"), F.when(hour.between(0, 23), hour).alias("hour"))
     per_file = aggregate.count_by(rows, ["file_id", "weekday", "hour"], name="requests")
     files = tables.log_files(spark, data_dir).select("file_id", "server_id")
     return (per_file.join(files, on="file_id", how="left")

@@ -9,6 +9,8 @@ months enter through closed-form sums of the month index instead of rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,15 +18,21 @@ from logtally.plans.usage import monthly_usage
 from logtally.sources import tables
 
 
-def trend_forecast(usage: DataFrame) -> DataFrame:
+def trend_forecast(usage: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Forecast the month after the last month of ``usage`` for each ontology.
 
     ``usage`` has ``year, month, ontology, count``.  Returns ``ontology, year,
     month`` (the forecast month), ``forecast`` (never below 0), ``trend``
     (requests per month), ``history_months`` and ``last_count``.
+
+    Months after that of ``as_of`` (today by default) are ignored, as stray
+    dates in the logs would move every forecast.  To leave out an incomplete
+    last month, give a day of the month before.
     """
     dated = usage.filter(F.col("year").isNotNull() & F.col("month").isNotNull())
     dated = dated.withColumn("_t", F.col("year") * 12 + F.col("month") - 1)
+    day = F.current_date() if as_of is None else F.lit(as_of)
+    dated = dated.filter(F.col("_t") <= F.year(day) * 12 + F.month(day) - 1)
     sums = dated.groupBy("ontology").agg(
         F.min("_t").alias("_t0"),
         F.sum("count").cast("double").alias("_sy"),
@@ -56,7 +64,7 @@ def trend_forecast(usage: DataFrame) -> DataFrame:
     )
 
 
-def usage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_forecast(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Next month's requests per allow-listed ontology from the monthly usage history."""
     usage = monthly_usage(tables.log_lines(spark, data_dir), tables.ontologies(spark, data_dir))
-    return trend_forecast(usage)
+    return trend_forecast(usage, as_of)

@@ -12,24 +12,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from logtally.operators.aggregate import merge_usage_counts
 from logtally.operators.ranking import sort_usage, usage_percent_rank
 from logtally.operators.ranking import usage_top_decile as top_decile
 from logtally.sources import tables
-from logtally.sources.reports import read_usage_csv, write_single_csv
+from logtally.sources.reports import read_usage_csv, write_parquet_table, write_single_csv
 from logtally.sources.storage import new_work_dir
 
-# Schema of the merged sums written between the merge and the ranking.
-MERGED_SCHEMA = T.StructType([
-    T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()),
-    T.StructField("ontology", T.StringType()),
-    T.StructField("requests", T.LongType()),
-])
-
-
 def merged_ranking(usage: DataFrame, partition: Sequence[str] = ("month",)) -> DataFrame:
     """Sum per (year, month, ontology) and rank by requests within ``partition``.
 
@@ -52,11 +42,12 @@ def merged_usage_ranking_from_csv(spark: SparkSession, csv_path, out_dir: str |
 
     Reads the reports with a fixed schema (64-bit counts), writes the merged
     sums as one CSV file with a header row (replacing ``out_dir``), ranks the
-    written sums by month and returns them ordered by month, requests
-    descending, then year and ontology.
+    sums by month and returns them ordered by month, requests descending, then
+    year and ontology.  CSV does not tell an empty id from a missing one, so
+    the ranking uses the sums themselves.
     """
-    out_dir = out_dir or new_work_dir(spark, "merged_usage")
-    merged = write_single_csv(merge_usage_counts(load_server_usage(spark, csv_path)), out_dir, MERGED_SCHEMA)
+    merged = write_parquet_table(merge_usage_counts(load_server_usage(spark, csv_path)), new_work_dir(spark, "merged_sums"))
+    write_single_csv(merged, out_dir or new_work_dir(spark, "merged_usage"))
     return sort_usage(usage_percent_rank(merged))
 
 

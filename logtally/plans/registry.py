@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from logtally.plans import bots, clients, files, forecast, merge, records, steps, traffic, upsert, usage
+from logtally.plans import bots, clients, files, folders, forecast, merge, records, steps, traffic, upsert, usage
 from logtally.streaming import jobs as streaming
 
 REPORTS = {
@@ -85,6 +85,11 @@ REPORTS = {
     "allow_listed_records": steps.allow_listed_records,
     "merged_usage_counts": steps.merged_usage_counts,
     "api_records_as_json": steps.api_records_as_json,
+    "client_retention": clients.client_retention,
+    "usage_report_reconciliation": files.usage_report_reconciliation,
+    "log_folder_line_count": folders.log_folder_line_count,
+    "log_folder_usage_report": folders.log_folder_usage_report,
+    "usage_file_ranking": folders.usage_file_ranking,
     "usage_forecast": forecast.usage_forecast,
     "streaming_ontology_usage": streaming.streaming_ontology_usage,
     "streaming_clean_request_count": streaming.streaming_clean_request_count,

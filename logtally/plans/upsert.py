@@ -81,22 +81,21 @@ def upsert_usage(spark: SparkSession, lines: DataFrame, files: DataFrame, catalo
     done = spark.read.schema(COMMIT_SCHEMA).parquet(commits_dir).agg(F.max("version").alias("version")).first()
     version = done["version"] if done["version"] is not None else 0
 
-    file_batches = files.select("file_id", _batch_key("received_at", period).alias("batch"))
+    arrived = lines.select("file_id").distinct()
     if version > 0:
-        merged_files = (spark.read.parquet(store_dir + "/merged_files")
-                        .filter(F.col("v") <= F.lit(version)).select("file_id"))
         # Only lines of files not merged yet are parsed: their ids come from
         # a scan of the file_id column alone, and in steady state they are a
         # few new files, small enough for Spark to broadcast into the scan.
-        fresh = lines.select("file_id").distinct().join(merged_files, on="file_id", how="left_anti")
-        lines = lines.join(fresh, on="file_id", how="left_semi")
-        file_batches = file_batches.join(merged_files, on="file_id", how="left_anti")
+        merged_files = (spark.read.parquet(store_dir + "/merged_files")
+                        .filter(F.col("v") <= F.lit(version)).select("file_id"))
+        arrived = arrived.join(merged_files, on="file_id", how="left_anti")
+        lines = lines.join(arrived, on="file_id", how="left_semi")
+    # A file counts as merged once its lines were there, not when it is listed.
+    file_batches = arrived.join(files.select("file_id", _batch_key("received_at", period).alias("batch")), on="file_id", how="left")
+    file_batches = file_batches.select("file_id", F.coalesce("batch", F.lit(LAST_BATCH)).alias("batch")).checkpoint()
     staged = staged_batch_counts(lines, files, catalog, period).checkpoint()
-    orphans = staged.filter(F.col("batch") == LAST_BATCH).select("file_id", "batch").distinct()
-    file_batches = file_batches.unionByName(orphans)
 
-    batches = sorted(r["batch"] for r in
-                     staged.select("batch").union(file_batches.select("batch")).distinct().collect())
+    batches = sorted(r["batch"] for r in file_batches.select("batch").distinct().collect())
     for batch in batches:
         previous = (usage_version(spark, store_dir, version) if version > 0
                     else spark.createDataFrame([], USAGE_CSV_SCHEMA))

@@ -292,8 +292,7 @@ def sampled_usage_estimate(spark: SparkSession, data_dir: str, fraction: float =
     """
     lines = tables.log_lines(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
     usage = monthly_usage(lines, tables.ontologies(spark, data_dir))
-    scale = round(1.0 / fraction)
-    return usage.select(*USAGE_KEYS, (F.col("count") * F.lit(scale)).cast("bigint").alias("count_estimate"))
+    return usage.select(*USAGE_KEYS, F.round(F.col("count") / F.lit(fraction)).cast("bigint").alias("count_estimate"))
 
 
 def referer_source_usage(spark: SparkSession, data_dir: str) -> DataFrame:

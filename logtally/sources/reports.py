@@ -20,13 +20,16 @@ USAGE_CSV_SCHEMA = T.StructType([
     T.StructField("count", T.LongType()),
 ])
 
+# A header row, and texts exactly as they are: by default the writer strips blanks.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def read_usage_csv(spark: SparkSession, path) -> DataFrame:
     """Read per-server usage CSV files (a file, folder, glob or list of them).
 
     The schema is fixed, never inferred.  An empty field reads as NULL.
     """
-    reports = spark.read.schema(USAGE_CSV_SCHEMA).option("header", True).csv(path)
+    reports = spark.read.schema(USAGE_CSV_SCHEMA).options(**CSV_OPTIONS).option("recursiveFileLookup", True).csv(path)
     return reports.select(*USAGE_CSV_SCHEMA.fieldNames())
 
 
@@ -36,9 +39,9 @@ def write_single_csv(df: DataFrame, path: str, schema: T.StructType | None = Non
     For reports (aggregated, small): ``repartition(1)`` keeps the upstream
     aggregation parallel and only moves the finished rows into one task.
     """
-    df.repartition(1).write.mode("overwrite").option("header", True).csv(path)
+    df.repartition(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     spark = df.sparkSession
-    return spark.read.schema(schema or df.schema).option("header", True).csv(path)
+    return spark.read.schema(schema or df.schema).options(**CSV_OPTIONS).csv(path)
 
 
 def write_json_lines(df: DataFrame, path: str) -> DataFrame:

@@ -24,10 +24,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         configured = warehouse.rstrip("/") + "/_logtally_checkpoints"
+        if not sc.master.startswith("local") and _is_local(sc, configured):
+            raise ValueError("executors on other machines cannot read %s: set spark.checkpoint.dir to shared storage" % configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 
 
+def _is_local(sc, path: str) -> bool:
+    """Whether ``path`` lies on the machine's own file system."""
+    if "://" not in path and not path.startswith("file:"):
+        path = sc._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+    return path.startswith("file:")
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder for one run of a job."""
     return "%s/logtally/%s-%s" % (checkpoint_root(spark), name, uuid.uuid4().hex[:12])

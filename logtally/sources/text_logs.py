@@ -6,15 +6,13 @@ Files land as ``<landing>/<file_id>/<name>``, plain text or gzip (by the
 ``value`` the line without its ``\\n`` (empty lines kept, ``\\r`` kept, no
 trimming).
 
-Line numbers are computed without funnelling a file through one task: a
-large plain file is read as several splits, each split counts its rows, a
-tiny per-file running sum over the split counts gives each split's first
-line number, and every row adds its position inside the split (rows of a
-split are contiguous and in order within their scan partition).  The split
-table has one row per input split - the same list the driver already plans
-the scan from - so it is checkpointed, counted and broadcast to the second
-pass over the text; above ``MAX_BROADCAST_SPLITS`` rows it is joined by a
-shuffle instead.
+Line numbers are computed without funnelling a file through one task.  The
+text is read once and saved with each row's place in its input split; each
+split counts its rows, a running sum over the counts of a file's splits gives
+each split's first line number, and every row adds its position inside the
+split (rows of a split are contiguous and in order within their scan
+partition).  As the splits are those of the one scan that was saved, a later
+scan that cut the files elsewhere could not lose lines.
 
 The loader is a Structured Streaming job over the landing folder: the file
 source's checkpoint records every file it has taken, so a restart skips
@@ -29,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logtally.sources.storage import checkpoint_root
+from logtally.sources.storage import new_work_dir
 
 LINE_TABLE_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),
@@ -46,10 +44,6 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
-# Largest split table broadcast to the numbering pass (about 50 bytes a row).
-MAX_BROADCAST_SPLITS = 2_000_000
-
-
 def _with_file_positions(text: DataFrame) -> DataFrame:
     return text.select("value", F.col("_metadata.file_path").alias("file_path"),
                        F.col("_metadata.file_block_start").alias("block_start"))
@@ -63,27 +57,26 @@ def file_id_of(file_path: str) -> F.Column:
 def number_lines(text: DataFrame) -> DataFrame:
     """Number the lines of a text scan (``value, file_path, block_start``).
 
-    Must be applied directly to the scan, before any shuffle.  Returns
-    ``file_id, line_no, value, file_path``.
+    Must be applied directly to the scan, before any shuffle.  Saves the scan
+    in the session's checkpoint folder.  Returns ``file_id, line_no, value,
+    file_path``.
     """
-    rows = text.withColumn("_row", F.monotonically_increasing_id())
+    saved = new_work_dir(text.sparkSession, "text_lines")
+    text.withColumn("_row", F.monotonically_increasing_id()).write.parquet(saved)
+    rows = text.sparkSession.read.parquet(saved)
     splits = rows.groupBy("file_path", "block_start").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row"))
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_first_line", F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1)
-    checkpoint_root(text.sparkSession)
-    splits = splits.select("file_path", "block_start", "_first_row", "_first_line").checkpoint()
-    if splits.count() <= MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
     numbered = rows.join(splits, on=["file_path", "block_start"])
     line_no = (F.col("_first_line") + F.col("_row") - F.col("_first_row")).cast("int")
     return numbered.select(file_id_of("file_path").alias("file_id"), line_no.alias("line_no"), "value", "file_path")
 
 
 def read_log_text(spark: SparkSession, paths) -> DataFrame:
-    """Raw lines of text log files (a file, folder, glob or list), one row per
+    """Raw lines of text log files (a file, folder with all in it, glob or list), one row per
     line in a ``value`` column; plain or gzip; only ``\n`` ends a line."""
-    return spark.read.option("lineSep", "\n").text(paths)
+    return spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(paths)
 
 
 def read_log_files(spark: SparkSession, paths) -> DataFrame:
@@ -112,14 +105,10 @@ def ingest_log_files(spark: SparkSession, landing: str, table_dir: str,
 
     def load(batch: DataFrame, batch_id: int) -> None:
         numbered = number_lines(batch).withColumn("batch", F.lit(batch_id).cast("bigint"))
-        (numbered.select("file_id", "line_no", "value", "batch").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(lines_dir))
-        loaded = (spark.read.schema(LINE_TABLE_SCHEMA).parquet(lines_dir).filter(F.col("batch") == batch_id)
-                  .groupBy("file_id").agg(F.count(F.lit(1)).alias("lines")))
-        paths = batch.select("file_path").distinct().withColumn("file_id", file_id_of("file_path"))
-        (loaded.join(paths, on="file_id").withColumn("batch", F.lit(batch_id).cast("bigint"))
-         .select("file_id", "file_path", "lines", "batch").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(manifest_dir))
+        loaded = numbered.groupBy("file_id", "file_path", "batch").agg(F.count(F.lit(1)).alias("lines"))
+        for rows, schema, path in ((numbered, LINE_TABLE_SCHEMA, lines_dir), (loaded, MANIFEST_SCHEMA, manifest_dir)):
+            (rows.select(*schema.fieldNames()).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
     query = (arriving.writeStream.foreachBatch(load)
              .option("checkpointLocation", table_dir + "/checkpoint")

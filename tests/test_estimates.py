@@ -196,3 +196,16 @@ def test_behaviour_clusters_cover_every_client(spark, sample):
     assert got.count() == features.count()
     assert got.filter(F.col("cluster").isNull()).count() == 0
     assert 3 <= got.select("cluster").distinct().count() <= 8
+
+
+def test_forecast_ignores_stray_future_dates(spark):
+    import datetime as dt
+
+    from logtally.plans.forecast import trend_forecast
+
+    steady = [(2021, m, "go", 1000) for m in range(1, 13)]
+    usage = spark.createDataFrame(steady + [(2099, 5, "go", 1)], "year int, month int, ontology string, count long")
+    row = trend_forecast(usage).first()
+    assert (row.year, row.month, round(row.forecast)) == (2022, 1, 1000)
+    row = trend_forecast(usage, as_of=dt.date(2021, 6, 30)).first()
+    assert (row.year, row.month, row.history_months) == (2021, 7, 6)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtally.functions.columns import split_groups
-from logtally.functions.grammar import DEFAULT_ALLOW_LIST, LINE_PATTERN
+from logtally.functions.grammar import LINE_PATTERN
 from logtally.operators import aggregate
 from logtally.operators.filters import drop_bots, drop_bots_strict
 from logtally.operators.parse import parse_ontology_log
@@ -47,6 +47,9 @@ LINES = [
 ]
 
 N = None
+# Ids on the allow-list of these tests.
+LISTED = ("chebi", "doid", "go", "hp")
+
 # Per line: year, month, status, ontology, request_type.
 EXPECTED = [
     (2021, 3, "200", "go", "terms"), (2021, 3, "200", "go", "terms"), (2022, 3, "200", "hp", ""),
@@ -68,7 +71,7 @@ def lines(spark):
 
 @pytest.fixture(scope="module")
 def catalog(spark):
-    return spark.createDataFrame([(i, True) for i in DEFAULT_ALLOW_LIST], "ontology_id string, listed boolean")
+    return spark.createDataFrame([(i, True) for i in LISTED], "ontology_id string, listed boolean")
 
 
 def _line_numbers(df):

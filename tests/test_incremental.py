@@ -173,3 +173,24 @@ def test_upsert_merges_files_that_arrive_later(spark, tmp_path):
     assert _bag(final) == _bag(usage.ontology_monthly_usage(spark, sample))
     again = upsert.upsert_usage(spark, lines, files, catalog, store)
     assert _bag(again) == _bag(final)
+
+
+def test_upsert_counts_lines_that_arrive_after_their_file_was_listed(spark, sample, tmp_path):
+    lines, files, catalog = tables.log_lines(spark, sample), tables.log_files(spark, sample), tables.ontologies(spark, sample)
+    late = F.col("file_id") % 3 == 0
+    store = str(tmp_path / "store")
+    upsert.upsert_usage(spark, lines.filter(~late), files, catalog, store, period="quarter")
+    final = upsert.upsert_usage(spark, lines, files, catalog, store, period="quarter")
+    assert _bag(final) == _bag(usage.ontology_monthly_usage(spark, sample))
+
+
+def test_numbered_lines_do_not_depend_on_later_splits(spark, tmp_path):
+    text = ["line %d" % k for k in range(50_000)]
+    (tmp_path / "7").mkdir()
+    (tmp_path / "7" / "a.log").write_text("\n".join(text) + "\n")
+    numbered = read_log_files(spark, str(tmp_path / "7" / "a.log"))
+    spark.conf.set("spark.sql.files.minPartitionNum", "23")
+    try:
+        assert [r.value for r in numbered.orderBy("line_no").collect()] == text
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")

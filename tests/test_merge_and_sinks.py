@@ -142,3 +142,31 @@ def test_custom_analysis_with_caller_steps(spark):
                                         include=lambda df: df.filter(F.col("request").startswith("HEAD ")),
                                         exclude=lambda df: df)
     assert all(r.request.startswith("HEAD ") for r in only_head.select("request").collect())
+
+
+def test_ids_keep_their_blanks_through_csv(spark, tmp_path):
+    from logtally.plans.merge import merged_usage_ranking_from_csv
+    from logtally.sources.reports import read_usage_csv, write_single_csv
+
+    rows = [(2021, 1, "go", 5), (2021, 1, " go", 7), (2021, 1, "go ", 9)]
+    usage = spark.createDataFrame(rows, "year int, month int, ontology string, count long")
+    path = str(tmp_path / "usage")
+    write_single_csv(usage, path)
+    assert sorted(map(tuple, read_usage_csv(spark, path).collect())) == sorted(rows)
+    ranked = merged_usage_ranking_from_csv(spark, path)
+    assert {(r.ontology, r.requests) for r in ranked.collect()} == {(o, n) for _, _, o, n in rows}
+
+
+def test_reports_from_a_folder_of_text_logs(spark, tmp_path):
+    """Made-up log lines."""
+    from logtally import cli
+
+    line = '192.0.2.1 - - [03/Mar/2021:10:00:00 +0000] "GET /obx/ontologies/go/terms HTTP/1.1" 200 5 "-" "x"\n'
+    (tmp_path / "logs" / "a").mkdir(parents=True)
+    (tmp_path / "logs" / "a" / "x.log").write_text(line * 3)
+    (tmp_path / "logs" / "y.log").write_text(line + "broken\n")
+    spark.createDataFrame([("go", True)], "ontology_id string, listed boolean").write.parquet(str(tmp_path / "ontologies.parquet"))
+    for report, more, expected in (("log_folder_line_count", [], ["5"]), ("log_folder_usage_report", ["--catalog", str(tmp_path)], ["2021,3,go,4"])):
+        out = str(tmp_path / report)
+        assert cli.main([report, str(tmp_path / "logs"), "--output", out, "--format", "csv", *more], spark=spark) == 0
+        assert [r.value for r in spark.read.text(out).collect()][1:] == expected

@@ -42,3 +42,18 @@ def test_lines_meet_the_file_table_after_aggregation(spark):
     join_line = next(i for i, line in enumerate(plan.splitlines()) if "LeftOuter" in line)
     below = "\n".join(plan.splitlines()[join_line:])
     assert "HashAggregate(keys=[file_id" in below
+
+
+def test_lines_are_parsed_where_they_are_read(spark):
+    from logtally.plans.traffic import clean_requests
+    from logtally.sources import tables
+
+    plan = clean_requests(tables.log_lines(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
+def test_distinct_lines_are_counted_without_shuffling_them(spark):
+    from logtally.plans.files import file_line_stats
+
+    plan = file_line_stats(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert not any("line_no" in x for x in plan.splitlines() if "hashpartitioning" in x)

@@ -61,6 +61,8 @@ JOBS = {
     "referer_source_usage": usage.referer_source_usage,
     "hourly_load_profile": files.hourly_load_profile,
     "retired_ontology_requests": usage.retired_ontology_requests,
+    "client_retention": clients.client_retention,
+    "usage_report_reconciliation": files.usage_report_reconciliation,
     "usage_by_server_role": files.usage_by_server_role,
     "client_sessions": clients.client_sessions,
     "session_entry_ontologies": clients.session_entry_ontologies,

@@ -22,6 +22,13 @@ RECORD_PATTERN = (
     r'"(.*?)" (\S+) (\S+)(?: "(.*?)" "(.*?)")?'
 )
 
+# RECORD_PATTERN for logs whose clients may also be host names or IPv6 addresses:
+# any text without white space stands as the client.
+NAMED_CLIENT_PATTERN = (
+    r'^(?:(\S+) )?\S+ \S+ \[(\d{2}/\w{3}/\d{4}(?::\d{2}){3})\s(\S\d{4})\] '
+    r'"(.*?)" (\S+) (\S+)(?: "(.*?)" "(.*?)")?'
+)
+
 # Names of the RECORD_PATTERN groups, in group order.
 RECORD_FIELDS = (
     "remote_ip", "date_time", "zone", "request", "status", "bytes", "referer", "user_agent",
@@ -50,5 +57,8 @@ GRAPH_TOKEN = "/graph"
 # Request token of API traffic; everything else is user-interface traffic.
 API_TOKEN = "/api"
 
+# Request token of a search.
+SEARCH_TOKEN = "/search?"
+
 # Status text of a successful request.
 OK_STATUS = "200"

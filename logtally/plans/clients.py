@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.columns import byte_value, utc_log_seconds
+from logtally.functions.grammar import SEARCH_TOKEN
 from logtally.operators import aggregate
-from logtally.operators.filters import is_api
+from logtally.operators.filters import OK_STATUS_FRAGMENT, drop_static_assets, is_api, keep_lines_containing, status_ok
 from logtally.operators.parse import add_ontology_path
 from logtally.operators.ranking import top_k_with_ties
 from logtally.operators.sessions import session_summaries, sessionize
+from logtally.plans.files import repeated_deliveries
 from logtally.plans.traffic import clean_requests
-from logtally.plans.usage import USAGE_KEYS, counted_rows
+from logtally.plans.usage import USAGE_KEYS, counted_rows, ontology_records
 from logtally.sources import tables
 
 
@@ -64,6 +66,28 @@ def client_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("year", "month", "remote_ip", "requests", "api_requests", "ontologies"))
 
 
+def ontology_co_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of ontologies that the same clients request, with their overlap
+    (clients of both by clients of either).
+
+    Clients are first counted by the set of ontologies they use, so that only
+    different sets are taken apart into pairs.  A set is at most as long as the
+    catalog.  The pair of an ontology with itself holds its number of clients.
+    """
+    rows = counted_rows(tables.log_lines(spark, data_dir), tables.ontologies(spark, data_dir)).filter(_known_client())
+    used = rows.groupBy("remote_ip").agg(F.sort_array(F.collect_set("ontology")).alias("used"))
+    sets = used.groupBy("used").agg(F.count(F.lit(1)).alias("clients"))
+    firsts = sets.select("clients", "used", F.posexplode("used").alias("_at", "ontology_a"))
+    pairs = (firsts.select("clients", "ontology_a", F.explode(F.slice("used", F.col("_at") + 1, F.size("used"))).alias("ontology_b"))
+             .groupBy("ontology_a", "ontology_b").agg(F.sum("clients").alias("clients_both")))
+    own = F.max(F.when(F.col("ontology_a") == F.col("ontology_b"), F.col("clients_both")))
+    return (pairs.withColumn("clients_a", own.over(Window.partitionBy("ontology_a")))
+            .withColumn("clients_b", own.over(Window.partitionBy("ontology_b")))
+            .filter(F.col("ontology_a") != F.col("ontology_b"))
+            .select("ontology_a", "ontology_b", "clients_a", "clients_b", "clients_both",
+                    (F.col("clients_both") / (F.col("clients_a") + F.col("clients_b") - F.col("clients_both"))).alias("overlap")))
+
+
 def requests_per_client_month(lines: DataFrame) -> DataFrame:
     """Cleaned requests per (year, month, client address)."""
     rows = clean_requests(lines).filter(_known_client())
@@ -174,3 +198,36 @@ def session_entry_ontologies(spark: SparkSession, data_dir: str, idle_minutes: i
     entries = per_session.filter(F.col("_listed_requests") > 0).select(*_start_month("start"),
                                                                       F.col("_first.o").alias("ontology"))
     return aggregate.count_by(entries, ["year", "month", "ontology"], name="sessions")
+
+
+def search_led_visits(spark: SparkSession, data_dir: str, within_minutes: int = 30, bucket_seconds: int = 300) -> DataFrame:
+    """Searches per calendar month (UTC) and the ontology that the client opens next.
+
+    A search leads to an ontology if the client's next search or ontology visit
+    is a visit, ``within_minutes`` later at most; otherwise to none (NULL).
+    Repeated deliveries and repeated rows count once.
+
+    Requests are ordered within (client, ``bucket_seconds``), so that a busy
+    client is never sorted in one task; the last request of a bucket is followed
+    by the first one of the client's next bucket.
+    """
+    lines = keep_lines_containing(tables.log_lines(spark, data_dir), [OK_STATUS_FRAGMENT])
+    rows = drop_static_assets(ontology_records(lines)).filter(status_ok() & _known_client())
+    rows = rows.join(repeated_deliveries(tables.log_files(spark, data_dir)).select("file_id"), on="file_id", how="left_anti")
+    listed = tables.allow_list(tables.ontologies(spark, data_dir)).withColumn("_listed", F.lit(True))
+    search = F.col("request").contains(SEARCH_TOKEN)
+    events = (rows.join(listed, on="ontology", how="left").filter(search | F.col("_listed"))
+              .select("file_id", "line_no", F.col("remote_ip").alias("client"), utc_log_seconds("date_time", "zone").alias("ts"),
+                      F.when(~search, F.col("ontology")).alias("visited"))
+              .filter(F.col("ts").isNotNull()).distinct()
+              .withColumn("_bucket", F.floor(F.col("ts") / bucket_seconds)))
+
+    event = F.struct("ts", "file_id", "line_no", "visited")
+    in_bucket = Window.partitionBy("client", "_bucket").orderBy("ts", "file_id", "line_no")
+    inside = events.select(event.alias("event"), F.lead(event).over(in_bucket).alias("next")).filter(F.col("next").isNotNull())
+    edges = events.groupBy("client", "_bucket").agg(F.min(event).alias("_first"), F.max(event).alias("event"))
+    across = edges.select("event", F.lead("_first").over(Window.partitionBy("client").orderBy("_bucket")).alias("next"))
+    soon = F.col("next.ts") - F.col("event.ts") <= within_minutes * 60
+    searches = inside.union(across).filter(F.col("event.visited").isNull())
+    led = searches.select(*_start_month("event.ts"), F.when(soon, F.col("next.visited")).alias("ontology"))
+    return aggregate.count_by(led, ["year", "month", "ontology"], name="searches")

@@ -520,7 +520,60 @@ DISTINCT_LINES_SQL = "SELECT DISTINCT file_id, line_no, value FROM log_lines"
 LOG_TEXT_LINES_SQL = "SELECT value FROM (SELECT DISTINCT file_id, line_no, value FROM log_lines)"
 
 # Statements by report name.
+LOG_COVERAGE_GAPS_SQL = RECORDS_CTE + """
+, per_day AS (
+  SELECT file_id, log_date, count(DISTINCT line_no) AS lines FROM records WHERE log_date IS NOT NULL GROUP BY ALL),
+covering AS (SELECT *, sum(lines) OVER (PARTITION BY file_id) AS total FROM per_day QUALIFY lines * 20 >= total),
+covered AS (SELECT DISTINCT server_id, log_date FROM covering JOIN log_files USING (file_id)),
+steps AS (SELECT *, lag(log_date) OVER (PARTITION BY server_id ORDER BY log_date) AS before FROM covered)
+SELECT server_id, before + 1 AS first_day, log_date - 1 AS last_day, log_date - before - 1 AS days
+FROM steps WHERE log_date - before > 1"""
+
+ONTOLOGY_CO_USAGE_SQL = RECORDS_CTE + """
+, used AS (SELECT DISTINCT remote_ip, ontology FROM counted WHERE remote_ip <> ''),
+totals AS (SELECT ontology, count(*) AS clients FROM used GROUP BY ontology),
+pairs AS (
+  SELECT a.ontology AS a, b.ontology AS b, count(*) AS n
+  FROM used a JOIN used b ON a.remote_ip = b.remote_ip AND a.ontology < b.ontology GROUP BY ALL)
+SELECT a, b, x.clients, y.clients, n, n / (x.clients + y.clients - n)
+FROM pairs JOIN totals x ON a = x.ontology JOIN totals y ON b = y.ontology"""
+
+# UTC time of every line as its stamp and offset give it; NULL if not valid.
+UTC_TIME = """try_strptime(date_time, '%d/%b/%Y:%H:%M:%S')
+  - CASE substring(zone, 1, 1) WHEN '+' THEN 1 WHEN '-' THEN -1 END
+    * (CAST(substring(zone, 2, 2) AS INTEGER) * INTERVAL 1 HOUR + CAST(substring(zone, 4, 2) AS INTEGER) * INTERVAL 1 MINUTE)"""
+
+SEARCH_LED_VISITS_SQL = RECORDS_CTE + """
+, repeats AS (""" + DUPLICATE_DELIVERIES_SQL + """),
+events AS (
+  SELECT DISTINCT file_id, line_no, remote_ip, contains(request, '/search?') AS search, ontology, """ + UTC_TIME + """ AS utc
+  FROM records
+  WHERE NOT strict_bot AND status = '200' AND remote_ip <> '' AND NOT asset AND (contains(request, '/search?') OR listed)
+    AND file_id NOT IN (SELECT file_id FROM repeats)),
+followed AS (
+  SELECT *, lead(CASE WHEN NOT search THEN ontology END) OVER w AS visited, lead(utc) OVER w AS next_utc
+  FROM events WHERE utc IS NOT NULL WINDOW w AS (PARTITION BY remote_ip ORDER BY utc, file_id, line_no))
+SELECT year(utc), month(utc), CASE WHEN next_utc - utc <= INTERVAL 30 MINUTE THEN visited END, count(*)
+FROM followed WHERE search GROUP BY ALL"""
+
+STREAMING_SERVER_ERRORS_SQL = RECORDS_CTE + """
+, timed AS (SELECT file_id, status, date_trunc('hour', """ + UTC_TIME + """) AS hour FROM records WHERE matched)
+SELECT server_id, hour, count(*), count(*) FILTER (WHERE regexp_full_match(status, '5[0-9]{2}'))
+FROM timed LEFT JOIN log_files USING (file_id) WHERE hour IS NOT NULL GROUP BY ALL"""
+
+# The line grammar with any text without white space as client.
+NAMED_CLIENT_PATTERN_RE2 = LINE_PATTERN_RE2.replace(r"((?:\d{1,3}\.){3}\d{1,3}) ", r"([^ \t\n\x0B\f\r]+) ")
+
+RECOVERED_LINES_SQL = RECORDS_CTE.replace(LINE_PATTERN_RE2, NAMED_CLIENT_PATTERN_RE2) + """
+SELECT file_id, line_no, remote_ip, date_time, month, year, request, status, bytes, referer, user_agent
+FROM records WHERE matched AND NOT regexp_matches(value, '""" + LINE_PATTERN_RE2 + """')"""
+
 REPORT_SQL = {
+    "log_coverage_gaps": LOG_COVERAGE_GAPS_SQL,
+    "ontology_co_usage": ONTOLOGY_CO_USAGE_SQL,
+    "search_led_visits": SEARCH_LED_VISITS_SQL,
+    "recover_quarantined_lines": RECOVERED_LINES_SQL,
+    "streaming_server_errors": STREAMING_SERVER_ERRORS_SQL,
     "line_count": LINE_COUNT_SQL,
     "non_bot_line_count": NON_BOT_LINE_COUNT_SQL,
     "clean_request_count": CLEAN_REQUEST_COUNT_SQL,

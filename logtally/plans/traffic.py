@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.columns import contains_none
-from logtally.functions.grammar import API_TOKEN, ASSET_TOKENS, BOT_TOKENS, OK_STATUS, STRICT_BOT_TOKENS
+from logtally.functions.grammar import API_TOKEN, ASSET_TOKENS, BOT_TOKENS, OK_STATUS, SEARCH_TOKEN, STRICT_BOT_TOKENS
 from logtally.operators import aggregate
 from logtally.operators.filters import (
     OK_STATUS_FRAGMENT,
@@ -182,8 +182,8 @@ def search_text_usage(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     The text is the ``q=`` parameter, decoded by HTML form rules (``+`` is a
     space; a malformed escape drops the search) and lower-cased.
     """
-    lines = keep_lines_containing(tables.log_lines(spark, data_dir), [OK_STATUS_FRAGMENT, "/search?"])
-    rows = clean_requests(lines).filter(status_ok() & F.col("request").contains("/search?"))
+    lines = keep_lines_containing(tables.log_lines(spark, data_dir), [OK_STATUS_FRAGMENT, SEARCH_TOKEN])
+    rows = clean_requests(lines).filter(status_ok() & F.col("request").contains(SEARCH_TOKEN))
     text = F.lower(F.try_url_decode(F.regexp_extract("request", r"[?&]q=([^& ]*)", 1)))
     channel = F.when(F.col("request").contains(API_TOKEN), F.lit("api")).otherwise(F.lit("ui"))
     searches = rows.select("year", "month", channel.alias("channel"), text.alias("search_text"))

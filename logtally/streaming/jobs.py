@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logtally.functions.columns import status_class, utc_log_seconds
 from logtally.operators import aggregate
 from logtally.operators.aggregate import merge_usage_counts
 from logtally.operators.parse import ACCESS_FIELDS, parse_records
-from logtally.plans.records import KEY_COLUMNS
+from logtally.plans.records import KEY_COLUMNS, route_lines
 from logtally.plans.traffic import api_clean_requests, clean_requests
 from logtally.plans.usage import counted_rows
 from logtally.sources import tables
@@ -57,23 +58,34 @@ def usage_report_stream(spark: SparkSession, source: str, max_files_per_trigger:
 def publish_running_result(running: DataFrame, work_dir: str) -> DataFrame:
     """Run a streaming aggregation until the source is drained; return the result table.
 
-    State lives in ``<work_dir>/checkpoint``; after every micro-batch the
-    complete result replaces ``<work_dir>/result``.  A micro-batch that
-    fails before its commit is replayed with the same input on restart, so
-    the replacement is idempotent.
+    State lives in ``<work_dir>/checkpoint``; every micro-batch writes the
+    complete result as a new version, which ``latest_result`` finds once it is
+    whole.  A micro-batch that fails before its commit is replayed with the same
+    input on restart and writes the same version again.
     """
     spark = running.sparkSession
-    result_dir = work_dir + "/result"
-    spark.createDataFrame([], running.schema).write.mode("ignore").parquet(result_dir)
+    version = work_dir + "/result/version=%d"
+    spark.createDataFrame([], running.schema).write.mode("ignore").parquet(version % -1)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_dir)
+        batch.repartition(1).write.mode("overwrite").parquet(version % batch_id)
 
     query = (running.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", work_dir + "/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(result_dir)
+    return latest_result(spark, work_dir)
+
+
+def latest_result(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The newest result that ``publish_running_result`` has written to ``work_dir``.
+
+    A version is a single file, so it is either there or not, and readers never
+    see a part of one.
+    """
+    versions = spark.read.parquet(work_dir + "/result")
+    newest = versions.agg(F.coalesce(F.max("version"), F.lit(-1))).first()[0]
+    return spark.read.parquet("%s/result/version=%d" % (work_dir, newest))
 
 
 def run_ontology_usage(lines: DataFrame, catalog: DataFrame, work_dir: str) -> DataFrame:
@@ -96,6 +108,20 @@ def run_server_usage_merge(reports: DataFrame, work_dir: str) -> DataFrame:
     return publish_running_result(merge_usage_counts(reports), work_dir)
 
 
+def run_server_errors(lines: DataFrame, files: DataFrame, work_dir: str) -> DataFrame:
+    """Running requests and server errors (status 500 to 599) per server and hour (UTC).
+
+    Bots and static assets count, as they load a server too; lines without a
+    valid time do not.  ``files`` is static and tells each line's server.
+    """
+    seconds = utc_log_seconds("date_time", "zone")
+    timed = parse_records(lines).filter(F.col("matched") & seconds.isNotNull())
+    hours = timed.select("file_id", "status", F.timestamp_seconds(F.floor(seconds / 3600) * 3600).alias("hour"))
+    counts = (hours.join(files.select("file_id", "server_id"), on="file_id", how="left").groupBy("server_id", "hour")
+              .agg(F.count(F.lit(1)).alias("requests"), F.count_if(status_class("status", "5")).alias("server_errors")))
+    return publish_running_result(counts, work_dir)
+
+
 def run_quarantine(lines: DataFrame, work_dir: str) -> DataFrame:
     """Append each arriving line to the records table or the quarantine.
 
@@ -105,14 +131,7 @@ def run_quarantine(lines: DataFrame, work_dir: str) -> DataFrame:
     """
     spark = lines.sparkSession
     out = work_dir + "/validated"
-    valid = F.col("matched")
-    routed = parse_records(lines).select(
-        *KEY_COLUMNS,
-        F.when(~valid, F.col("value")).alias("value"),
-        *[F.when(valid, F.col(c)).alias(c) for c in ACCESS_FIELDS],
-        F.when(valid, F.lit("records")).otherwise(F.lit("quarantine")).alias("kind"),
-    )
-
+    routed = route_lines(lines)
     table_schema = T.StructType(routed.schema.fields + [T.StructField("batch", T.LongType())])
     spark.createDataFrame([], table_schema).write.mode("ignore").partitionBy("batch", "kind").parquet(out)
 
@@ -162,3 +181,9 @@ def streaming_server_usage_merge(spark: SparkSession, data_dir: str) -> DataFram
     """Running sums of per-server usage reports from the report stream."""
     reports = usage_report_stream(spark, table_glob(data_dir, tables.SERVER_USAGE))
     return run_server_usage_merge(reports, new_work_dir(spark, "streaming_usage_merge"))
+
+
+def streaming_server_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and server errors per server and hour, from the log-line stream."""
+    lines = line_stream(spark, table_glob(data_dir, tables.LOG_LINES))
+    return run_server_errors(lines, tables.log_files(spark, data_dir), new_work_dir(spark, "streaming_server_errors"))

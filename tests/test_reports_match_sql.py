@@ -10,6 +10,11 @@ from logtally.streaming import jobs as streaming
 from tests.conftest import assert_same_rows, data_dir, duckdb_for
 
 JOBS = {
+    "log_coverage_gaps": files.log_coverage_gaps,
+    "ontology_co_usage": clients.ontology_co_usage,
+    "search_led_visits": clients.search_led_visits,
+    "recover_quarantined_lines": records.recover_quarantined_lines,
+    "streaming_server_errors": streaming.streaming_server_errors,
     "line_count": traffic.line_count,
     "non_bot_line_count": traffic.non_bot_line_count,
     "clean_request_count": traffic.clean_request_count,

@@ -16,7 +16,8 @@ from logtally.sources.storage import new_work_dir
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose quality score is below 0.3."""
     model = quality.fit_quality(docs, tables.read(spark, sf_dir, "labels"))
-    return quality.add_quality(docs, model, "_score").where("_score >= 0.3").drop("_score")
+    whole = docs.select("text", F.struct("*").alias("whole"))  # so that no column can clash with the score
+    return quality.add_quality(whole, model).where("score >= 0.3").select("whole.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -147,5 +147,4 @@ def add_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             return shared.value.predict(pa.array(texts, pa.binary()))
 
         found = F.when(F.col("text").rlike(r"\p{L}"), predict(F.col("text").cast("binary"))).otherwise(undetermined)
-    marked = docs.withColumn("_language", found)
-    return marked.select(*[marked[c] for c in docs.columns if c not in ("lang_pred", "score")], "_language.lang_pred", "_language.score")
+    return docs.select(*[docs[c] for c in docs.columns if c not in ("lang_pred", "score")], F.inline(F.array(found)))

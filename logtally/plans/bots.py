@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -97,30 +96,21 @@ BEHAVIOUR_FEATURES = (
 )
 
 
-def behaviour_clusters(features: DataFrame, ks: tuple[int, ...] = (3, 4, 5, 6, 7, 8), seed: int = 7) -> DataFrame:
-    """K-means clusters of clients over standardised behaviour features.
+def behaviour_clusters(features: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
+    """``k`` k-means clusters of clients over standardised behaviour features.
 
-    The number of clusters is the ``k`` in ``ks`` with the best silhouette
-    (ties to the smaller ``k``); every fit runs distributed over one row per
-    client.
+    The fit runs distributed over one row per client.
     """
-    scaler = Pipeline(stages=[
+    workflow = Pipeline(stages=[
         VectorAssembler(inputCols=list(BEHAVIOUR_FEATURES), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-    ]).fit(features)
-    scaled = scaler.transform(features)
-    evaluator = ClusteringEvaluator(featuresCol="_features", predictionCol="cluster")
-    best = None
-    for k in ks:
-        model = KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed).fit(scaled)
-        score = evaluator.evaluate(model.transform(scaled))
-        if best is None or score > best[0]:
-            best = (score, model)
-    clustered = best[1].transform(scaled)
+        KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed),
+    ])
+    clustered = workflow.fit(features).transform(features)
     return clustered.select("remote_ip", F.col("cluster").cast("int"), "requests", *BEHAVIOUR_FEATURES)
 
 
-def client_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_behavior_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     """Cluster client addresses by request behaviour (API share, asset share,
     ontologies touched, volume, errors, agent type)."""
-    return behaviour_clusters(client_feature_table(tables.log_lines(spark, data_dir)))
+    return behaviour_clusters(client_feature_table(tables.log_lines(spark, data_dir)), k)

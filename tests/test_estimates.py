@@ -195,7 +195,8 @@ def test_behaviour_clusters_cover_every_client(spark, sample):
     features = bots.client_feature_table(tables.log_lines(spark, sample))
     assert got.count() == features.count()
     assert got.filter(F.col("cluster").isNull()).count() == 0
-    assert 3 <= got.select("cluster").distinct().count() <= 8
+    assert got.select("cluster").distinct().count() == 6
+    assert bots.client_behavior_clusters(spark, sample, k=3).select("cluster").distinct().count() == 3
 
 
 def test_forecast_ignores_stray_future_dates(spark):

@@ -118,8 +118,12 @@ def usage_version(spark: SparkSession, store_dir: str, version: int) -> DataFram
 
 
 def usage_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None,
-                 period: str = "month") -> DataFrame:
-    """Monthly ontology usage kept current by merging file batches in arrival order."""
+                 period: str = "quarter") -> DataFrame:
+    """Monthly ontology usage kept current by merging file batches in arrival order.
+
+    Every batch rewrites the small usage table, so a first load over years of files
+    takes longer the shorter ``period`` is.
+    """
     store_dir = store_dir or new_work_dir(spark, "usage_store")
     return upsert_usage(spark, tables.log_lines(spark, data_dir), tables.log_files(spark, data_dir),
                         tables.ontologies(spark, data_dir), store_dir, period)

@@ -1,17 +1,14 @@
-"""Near-duplicate embedding vectors by iterative quantisation.
+"""Near-duplicate embedding vectors by comparing all pairs.
 
-A rotation learnt on a bounded sample turns vectors into balanced binary codes whose
-Hamming distance follows the angle between them.  Several tables, each keyed by some
-bits of the code, bring near vectors into one bucket, where the original vectors are
-compared.  More vectors get longer keys and more tables, so that buckets stay small
-and the share of links found stays the same.
+Distinct vectors are dealt into blocks, and every pair of blocks is one matrix product,
+so that no link is lost, however the vectors lie.  The time grows with the square of the
+number of distinct vectors.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -22,46 +19,8 @@ from pyspark.sql import functions as F
 from logtally.llm import blocks
 from logtally.operators.components import connected_components, materialise
 
-#: Vectors on which the rotation is learnt at most.
-SAMPLE = 8_192
-#: Vectors that an average bucket holds, and a block of a large bucket.
-BUCKET, BLOCK = 256, 2_048
-#: Share of pairs at the very threshold that no table may bring together.
-MISSED = 0.002
-
-
-@dataclass
-class Codes:
-    """Centre, rotation and cuts of the codes; ``bits[t]`` are the code bits that key table t."""
-
-    centre: np.ndarray
-    rotation: np.ndarray = field(repr=False)
-    cuts: np.ndarray
-    bits: list[np.ndarray]
-
-    def keys(self, vectors: np.ndarray) -> np.ndarray:
-        """Key of every unit vector in every table."""
-        code = (vectors - self.centre) @ self.rotation > self.cuts
-        return np.stack([code[:, b] @ (1 << np.arange(len(b), dtype=np.int64)) for b in self.bits], axis=1)
-
-
-def learn_codes(sample: np.ndarray, count: int, cosine: float, steps: int = 30) -> Codes:
-    """Iterative quantisation on unit vectors, and tables for ``count`` vectors."""
-    centre = sample.mean(axis=0)
-    x = sample - centre
-    rng = np.random.default_rng(7)
-    axes = np.linalg.eigh(x.T @ x)[1]
-    turn = np.linalg.qr(rng.normal(size=axes.shape))[0]
-    for _ in range(steps):
-        left, _, right = np.linalg.svd(np.where(x @ axes @ turn > 0, 1.0, -1.0).T @ (x @ axes))
-        turn = (left @ right).T
-    rotation = axes @ turn
-    size = len(centre)
-    length = min(size, max(1, math.ceil(math.log2(max(2, count / BUCKET)))))
-    same = (1 - math.acos(cosine) / math.pi) ** length
-    tables = math.ceil(math.log(MISSED) / math.log(1 - same))
-    order = np.concatenate([rng.permutation(size)[: size // length * length] for _ in range(math.ceil(tables / (size // length)))])
-    return Codes(centre, rotation, np.median(x @ rotation, axis=0), list(order[: tables * length].reshape(tables, length)))
+#: Vectors in a block.
+BLOCK = 4_096
 
 
 def _unit(vectors: list[bytes]) -> np.ndarray:
@@ -89,9 +48,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFram
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
 
     packed = distinct.select("node", "copies", "embedding").mapInArrow(lambda batches: _packed(batches, size), "node long, copies long, vector binary")
-    sample = packed.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("vector").toPandas()
-    codes = learn_codes(_unit(list(sample["vector"])), count, cosine)
-    found = materialise(_compared(packed, codes, cosine))
+    found = materialise(_compared(packed, math.ceil(count / BLOCK), cosine))
     labels = connected_components(found.select("node", "other"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     grouped = materialise(distinct.join(links, "node", "left").join(labels, "node", "left").select(
@@ -111,48 +68,35 @@ def _packed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([batch["node"], batch["copies"], pa.array([v.tobytes() for v in filled], pa.binary())], ["node", "copies", "vector"])
 
 
-def _compared(packed: DataFrame, codes: Codes, cosine: float) -> DataFrame:
-    """Per node and cell: how many rows its links there reach, and one node it is connected to.
-
-    A pair that meets in several tables counts in the first of them only.
-    """
-    shared = packed.sparkSession.sparkContext.broadcast(codes)
-    tables = len(codes.bits)
-
-    @F.pandas_udf("array<long>")
-    def keys(vectors: pd.Series) -> pd.Series:
-        return pd.Series(list(shared.value.keys(_unit(list(vectors))))) if len(vectors) else pd.Series([], dtype=object)
-
-    keyed = materialise(packed.withColumn("keys", keys("vector")))
-    buckets = keyed.select("node", F.posexplode("keys").alias("table", "key")).select("node", "table", (F.col("key") * tables + F.col("table")).alias("bucket"))
-    cells = blocks.into_cells(buckets, "bucket", "node", F.lit(1), BLOCK).join(keyed, "node")
+def _compared(packed: DataFrame, n_blocks: int, cosine: float) -> DataFrame:
+    """Per node and cell: how many rows its links there reach, and one node it is connected to."""
+    block = F.pmod(F.xxhash64("node"), F.lit(n_blocks)).cast("int")
+    cells = (packed.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+             .select(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "copies", "vector"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, cell in blocks.whole_cells(batches, "bucket"):
-            node, copies, block, table = (rows[c].to_numpy() for c in ("node", "copies", "block", "table"))
-            within = rows["low"].to_numpy() == rows["high"].to_numpy()
+        for rows, cell in blocks.whole_cells(batches, "low"):
+            node, copies, block, low, high = (rows[c].to_numpy() for c in ("node", "copies", "block", "low", "high"))
             unit = _unit(rows["vector"].to_pylist())
-            keys = np.array(rows["keys"].to_pylist())
             links = np.zeros(len(node), dtype=np.int64)
             pairs = [np.empty((2, 0), dtype=np.int64)]
             cuts = [0, *(np.flatnonzero(np.diff(cell)) + 1), len(cell)]
             for begin, end in zip(cuts, cuts[1:], strict=False):
-                for at in range(begin, end, 256):
-                    till = min(at + 256, end)
-                    a, b = np.nonzero(unit[at:till] @ unit[at:end].T >= cosine)
-                    a, b = a + at, b + at
-                    new = (a < b) & (within[at] | (block[a] != block[b]))
-                    a, b = a[new], b[new]
+                one, other = (begin + np.flatnonzero(block[begin:end] == side[begin]) for side in (low, high))
+                facing = unit[other].T
+                for at in range(0, len(one), 256):
+                    a, b = np.nonzero(unit[one[at : at + 256]] @ facing >= cosine)
+                    a, b = one[a + at], other[b]
+                    if low[begin] == high[begin]:
+                        a, b = a[a < b], b[a < b]
                     pairs.append(_spanning(a, b))
-                    first = ~(keys[a, : table[at]] == keys[b, : table[at]]).any(axis=1)
-                    np.add.at(links, a[first], copies[b[first]])
-                    np.add.at(links, b[first], copies[a[first]])
+                    np.add.at(links, a, copies[b])
+                    np.add.at(links, b, copies[a])
             root = blocks.roots(len(node), *np.concatenate(pairs, axis=1))
-            linked = np.flatnonzero((root != np.arange(len(node))) | (links > 0))
+            linked = np.flatnonzero(links)
             yield pa.RecordBatch.from_arrays([pa.array(x[linked]) for x in (node, node[root], links)], ["node", "other", "links"])
 
-    return (blocks.by_cell(cells.select("bucket", *blocks.CELL, "block", "table", "node", "copies", "vector", "keys"), "bucket")
-            .mapInArrow(compare, "node long, other long, links long"))
+    return blocks.by_cell(cells, "low").mapInArrow(compare, "node long, other long, links long")
 
 
 def _spanning(a: np.ndarray, b: np.ndarray) -> np.ndarray:

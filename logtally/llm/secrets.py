@@ -7,6 +7,7 @@ rule's own automaton then finds the exact spans.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -19,18 +20,36 @@ from pyspark.sql import functions as F
 from logtally.llm.automaton import Automaton, byte_class
 
 
+_MARK = re.compile(rb"-----(?:BEGIN |END (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----+)")
+#: Key lines without an END line: known fields, then base64 up to its first short piece, and a checksum.
+_KEY_LINES = re.compile(rb"""(?x)
+    (?: (?:[\s>"',|]|\\[nrt])*+ (?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset|MessageID):[^\r\n\\]*+ )*+
+    (?: (?:[\s>"',|]|\\[nrt])*+ [A-Za-z0-9+/=]{20,}+ )*+
+    (?: (?<=[A-Za-z0-9+/=]{20}) (?:[\s>"',|]|\\[nrt])*+ [A-Za-z0-9+/=]++
+      | (?:[\s>"',|]|\\[nrt])*+ [A-Za-z0-9+/=]++ (?=\s*+\Z|[\ \t"',]*+(?:[\r\n]|\\[nr])) )?+
+    (?: (?:[\s>"',|]|\\[nrt])*+ =[A-Za-z0-9+/]{4} (?![A-Za-z0-9+/=]) )?+""")
+
+
+def key_end(text: bytes, begin: int) -> int:
+    """Where the private key ends whose BEGIN line ends at ``begin``: after its END line, or else after its last line."""
+    mark = _MARK.search(text, begin)
+    return (mark if mark and mark[0].startswith(b"-----END") else _KEY_LINES.match(text, begin)).end()
+
+
 @dataclass(frozen=True)
 class Rule:
     """A secret is ``head`` and then the longest run of ``run``, at least ``least`` long.
 
     Matches are the leftmost ones that do not overlap; a match whose run is too
-    short still takes its place and is then dropped.
+    short still takes its place and is then dropped.  ``extend`` tells from a text and a
+    match's end where the secret really ends.
     """
 
     kind: str
     head: str
     run: str
     least: int
+    extend: Callable[[bytes, int], int] | None = None
 
 
 #: Kinds in the order in which spans with one start are listed.
@@ -38,7 +57,7 @@ RULES = (
     Rule("assign", r"""([pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?""", "[A-Za-z0-9+/_.=-]", 6),
     Rule("access", "AKIA", "[A-Z0-9]", 16),
     Rule("hex", "", "[0-9a-f]", 24),
-    Rule("private_key", "-----BEGIN ([A-Z0-9]+ )*PRIVATE KEY----", "-", 1),
+    Rule("private_key", "-----BEGIN ([A-Z0-9]+ )*PRIVATE KEY( BLOCK)?----", "-", 1, key_end),
 )
 
 Spans = list[tuple[str, int, int]]
@@ -81,6 +100,7 @@ class Scanner:
                 if middle < 0 or end == middle:
                     end = at + 1
                 elif end - middle >= rule.least:
+                    end = rule.extend(text, end) if rule.extend else end
                     found.append((at, order, end))
                 at = may_begin.find(1, end)
         return [(self.rules[order][0].kind, at, end) for at, order, end in sorted(found)]

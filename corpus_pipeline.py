@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the documents into padded batches of at most 16,384 words."""
+    """Deal the documents into padded batches of at most 16,384 words; only a longer document exceeds that, in a batch of its own."""
     return packing.add_batches(docs, mixing.word_count())
 
 

@@ -20,26 +20,38 @@ from pyspark.sql import functions as F
 FINEST = 256
 
 
-def length_histogram(lengths: DataFrame, length: Column) -> pd.DataFrame:
-    """``longest, documents`` per class of lengths, in order; a few thousand rows at most."""
+def length_histogram(lengths: DataFrame, length: Column, budget: int) -> pd.DataFrame:
+    """``longest, documents`` per class of lengths, in order; a few thousand rows at most.
+
+    No class has lengths on both sides of ``budget``.
+    """
     step = F.pow(F.lit(2.0), F.greatest(F.floor(F.log2(F.greatest(length, F.lit(1)) + 0.5)) - int(np.log2(FINEST)) + 1, F.lit(0)))
-    classes = lengths.groupBy(F.ceil(length / step).alias("a"), step.alias("b")).agg(F.max(length).alias("longest"), F.count(F.lit(1)).alias("documents"))
+    classes = lengths.groupBy(F.ceil(length / step).alias("a"), step.alias("b"), (length > budget).alias("c")).agg(F.max(length).alias("longest"), F.count(F.lit(1)).alias("documents"))
     return classes.select("longest", "documents").toPandas().sort_values("longest", ignore_index=True)
 
 
-def best_boundaries(longest: np.ndarray, documents: np.ndarray, buckets: int) -> list[int]:
-    """Upper ends of at most ``buckets`` buckets with the least padded length in all."""
+def best_boundaries(longest: np.ndarray, documents: np.ndarray, buckets: int, budget: float = np.inf) -> list[int]:
+    """Upper ends of at most ``buckets`` buckets with the least padded length in all.
+
+    No bucket has lengths on both sides of ``budget``, so that there are two at least if
+    the lengths lie on both.
+    """
     n = len(longest)
     if not n:
         return [0]
     before = np.concatenate([[0], np.cumsum(documents)]).astype(float)
+    within = int(np.searchsorted(longest, budget, side="right"))
     cost = longest * before[1:]
+    if within:
+        cost[within:] = np.inf
     choice = []
-    for _ in range(min(buckets, n) - 1):
+    for _ in range(max(min(buckets, n) - 1, int(0 < within < n))):
         options = np.full(n, np.inf)
         begins = np.zeros(n, dtype=int)
         for end in range(1, n):
             padded = cost[:end] + longest[end] * (before[end + 1] - before[1 : end + 1])
+            if end >= within > 0:
+                padded[: within - 1] = np.inf
             begins[end] = padded.argmin()
             options[end] = padded[begins[end]]
         choice.append(np.where(options < cost, begins, -1))
@@ -62,8 +74,8 @@ def add_batches(docs: DataFrame, length: Column, budget: int = 16_384, buckets:
     are unique.  The four columns replace existing ones of the same name.
     """
     length = F.coalesce(length, F.lit(0)).cast("long")
-    histogram = length_histogram(docs, length)
-    ends = best_boundaries(histogram["longest"].to_numpy(), histogram["documents"].to_numpy(), buckets)
+    histogram = length_histogram(docs, length, budget)
+    ends = best_boundaries(histogram["longest"].to_numpy(), histogram["documents"].to_numpy(), buckets, budget)
 
     @F.pandas_udf("long")
     def fill(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -111,6 +112,16 @@ def test_batches_keep_to_the_budget(spark):
     assert packing.add_batches(docs.limit(0), F.col("batch")).collect() == []
 
 
+@pytest.mark.parametrize("buckets", [1, 2, 3])
+def test_only_longer_documents_exceed_the_budget(spark, buckets):
+    docs = spark.createDataFrame([(n,) for n in [10] * 300 + [996, 999, 1000, 1001, 1002, 1300]], "n long")
+    got = packing.add_batches(docs, F.col("n"), budget=1000, buckets=buckets).collect()
+    padded = Counter()
+    for r in got:
+        padded[r.batch] += r.padded_length
+    assert {r.n for r in got if padded[r.batch] > 1000} == {1001, 1002, 1300}
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     """Made-up documents; the password is invented."""
     texts = ["clean text number %d about topic %d and its %d details" % (i, i * 3, i * 7) for i in range(40)] + ["the very same words in two rows"] * 2 + ["note the password=abcdef0123 here", None, ""]

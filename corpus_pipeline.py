@@ -21,10 +21,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near-duplicates."""
+    """Keep one document of every group of near-duplicates.
+
+    Rows are told apart by numbers of their own, as a doc_id may be missing or repeated.
+    """
+    path = new_work_dir(spark, "numbered")  # written, so that every later read sees the same numbers
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("whole")).write.parquet(path)
+    numbered = spark.read.parquet(path)
     path = new_work_dir(spark, "repeated")  # a file tells Spark its size, so that it can choose the join
-    near_text.near_duplicates(docs).where("NOT kept").select("doc_id").write.parquet(path)
-    return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(*docs.columns)
+    near_text.near_duplicates(numbered.select(F.col("row").alias("doc_id"), "whole.text")).where("NOT kept").select(F.col("doc_id").alias("row")).write.parquet(path)
+    return numbered.join(spark.read.parquet(path), "row", "left_anti").select("whole.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -169,13 +169,13 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int
     """Links that connect the sets exactly as all pairs of similar ones would.
 
     A set that was reached is compared with those that were not yet, so that a group of
-    alike sets takes about as many comparisons as it has members.
+    alike sets takes about as many comparisons as it has members.  Empty sets link with nothing.
     """
     sizes = np.array([len(s) for s in sets])
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
     held = np.zeros(len(codes) + 1, dtype=np.int64)
     begins = np.cumsum(sizes) - sizes
-    waiting = np.arange(len(sets))
+    waiting = np.flatnonzero(sizes)
     while len(waiting):
         reached, waiting = [int(waiting[0])], waiting[1:]
         own = np.concatenate([codes[begins[k] : begins[k] + sizes[k]] for k in waiting]) if len(waiting) else codes[:0]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from logtally.llm import language, linear, mixing, packing, quality, secrets, sharding, toxicity
+from logtally.llm import language, linear, mixing, near_text, packing, quality, secrets, sharding, toxicity
 
 #: Names that the operators use for columns of their own.
 CLASHES = ["score", "_score", "label", "whole", "_row", "size", "copies", "node", "spans", "_language", "component_id", "kept"]
@@ -52,3 +52,15 @@ def test_added_columns_replace_only_their_namesakes(spark):
             assert sorted(got.columns) == sorted({*docs.columns, *names.split()})
             others = [c for c in docs.columns if c not in names.split()]
             assert sorted(map(str, got.select(*others).collect())) == sorted(map(str, docs.select(*others).collect()))
+
+
+def test_repeated_and_missing_ids(spark, labels_dir):
+    def text(topic, last):
+        return " ".join("%s%d" % (topic, k) for k in range(60)) + " " + last
+
+    rows = [(7, text("a", "x")), (7, text("a", "x")), (None, text("b", "x")), (None, text("b", "y")), (7, text("c", "x")),
+            (8, text("d", "x")), (8, None), (8, ""), (9, text("d", "y")), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    near_text.near_duplicates(docs).collect()
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, labels_dir).collect()
+    assert sorted((r.text or "")[:1] for r in kept) == ["", "", "", "a", "b", "c", "d"]

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes hashed at once; longer texts are cut at a separator and joined again.
+#: Bytes hashed at once, unless a word is longer; longer texts are cut at a separator and joined again.
 WINDOW = 1 << 17
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -110,7 +110,14 @@ def _windows(data: pa.Buffer, offsets: np.ndarray, classes: bytes) -> Iterator[t
             end = min(begin + WINDOW, last)
             cut = data[begin:end].to_pybytes().translate(classes).rfind(0) + 1
             text_end = int(offsets[np.searchsorted(offsets, begin, side="right")])
-            end = text_end if text_end <= end else begin + cut if cut else end
+            if text_end <= end:
+                end = text_end
+            elif cut:
+                end = begin + cut
+            while not cut and end < text_end:
+                ahead = min(end + WINDOW, text_end)
+                cut = data[end:ahead].to_pybytes().translate(classes).find(0) + 1
+                end = end + cut if cut else ahead
         yield begin, end
         begin = end
 

@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from logtally.llm import near_text, near_vectors
+from logtally.llm import near_text, near_vectors, tokens
 
 
 def smallest_reachable(ids, linked):
@@ -77,6 +78,14 @@ def test_likelihood_follows_the_true_similarity():
     assert not near_text.may_reach(0.7, sketch[0], sketch[2], n, n).any()
 
 
+def test_long_words_stay_whole():
+    long = b"x" * 400_000
+    texts = [long, b"a " + long + b" b " + long, None, long[:131_072], long + b" ", b"c"]
+    hashes, bounds = tokens.word_hashes(pa.array(texts, pa.binary()), tokens.SPACED_WORDS)
+    assert np.diff(bounds).tolist() == [len((t or b"").split()) for t in texts]
+    assert hashes[0] == hashes[2] == hashes[4] == hashes[6]
+
+
 def test_vectors_link_as_all_pairs_do(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(60, 24))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm import mixing, packing, sharding, tables, top_scores
+from logtally.llm import mixing, neighbours, packing, sharding, tables, top_scores
 
 #: Weights that the sources take in turn.
 SOURCE_WEIGHTS = [3, 1, 2]
@@ -17,6 +17,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_scores.best_matches(tables.read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
 
 
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest of every twentieth vector, as far as the likeliest partitions hold them."""
+    return neighbours.nearest_neighbours(tables.read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix of 150% of all words takes from every document."""
     docs = tables.read(spark, data_dir, "documents").select("doc_id", "text", "source")

@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 
 from logtally.llm import tokens
 from logtally.llm.linear import NGrams
+from logtally.operators.components import materialise
 
 #: Languages by family; one that is not listed counts to the family "other".
 FAMILIES = {
@@ -94,15 +95,17 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, most: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Learn from ``text, lang``; rows where either is null teach nothing."""
+    """Learn from ``text, lang``; rows where either is null teach nothing.
+
+    Every language gives as many as ``most`` distinct texts, those with the smallest hashes.
+    """
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("row"))
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    languages = sorted(counts)
-    # Twice the wanted texts by their hashes, as copies count once, and then the exact number.
-    share = F.element_at(F.create_map(*(F.lit(x) for lang in languages for x in (lang, 2.0 * most / counts[lang]))), F.col("lang")) if languages else F.lit(0.0)
     order = Window.partitionBy("lang").orderBy("row")
-    rows = (known.where(F.pmod("row", F.lit(1 << 30)) < share * (1 << 30)).dropDuplicates(["lang", "row"])
-            .withColumn("n", F.row_number().over(order)).where(F.col("n") <= most))
+    chosen = materialise(known.select("lang", "row").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= most).select("lang", "row"))
+    languages = sorted(r["lang"] for r in chosen.select("lang").distinct().collect())
+    # ``most`` rows for each language; copies of a text, which share its hash, count once.
+    rows = known.join(F.broadcast(chosen), ["lang", "row"]).groupBy("lang", "row").agg(F.first("text").alias("text"))
+    rows = rows.withColumn("row", F.xxhash64("row", F.lit(1)))  # the order of learning must not depend on the language
     families = sorted({family_of(x) for x in languages})
     machines = [(f, "") for f in families if len(families) > 1]
     machines += [pair for pair in combinations(languages, 2) if family_of(pair[0]) == family_of(pair[1])]

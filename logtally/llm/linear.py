@@ -122,9 +122,19 @@ class LinearModel:
         return _sigmoid(np.bincount(owner, self.weights[number] * value, minlength=len(texts)) + self.bias)
 
 
-def bounded_sample(labelled: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` rows of ``doc_id, label``: those with the smallest hash of their id."""
-    return labelled.orderBy(F.xxhash64(F.col("doc_id"), F.lit(17)), "doc_id").limit(most)
+def training_texts(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` rows of ``text, label``, each with a text of its own.
+
+    ``labels`` has ``doc_id, label``; labels that are null or belong to no text teach nothing.
+    Equal texts count once, with the label of the smallest doc_id, however many rows hold
+    them, and the texts with the smallest hashes are taken.
+    """
+    hashed = docs.where("text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("content"))
+    known = labels.where("label IS NOT NULL").groupBy("doc_id").agg(F.min("label").alias("label"))
+    chosen = (hashed.select("doc_id", "content").distinct().join(known, "doc_id").groupBy("content").agg(F.min(F.struct("doc_id", "label")).alias("first"))
+              .orderBy("content").limit(most).select("content", "first.*"))
+    return (hashed.join(F.broadcast(chosen), ["doc_id", "content"])  # ``most`` rows of three numbers
+            .groupBy("content").agg(F.first("text").alias("text"), F.first("label").alias("label")).select("text", "label"))
 
 
 def train(labelled: DataFrame, ngrams: NGrams, ftrl: Ftrl) -> LinearModel:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from logtally.llm.linear import Ftrl, LinearModel, NGrams, add_score, bounded_sample, train
+from logtally.llm.linear import Ftrl, LinearModel, NGrams, add_score, train, training_texts
 
 #: Documents from which the weights are learnt at most.
 TRAINING_DOCUMENTS = 12_000
@@ -22,12 +22,10 @@ UPDATES = Ftrl(alpha=1.0, l1=0.2, l2=0.1)
 def fit_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> LinearModel:
     """Learn from ``labels`` (``doc_id, quality`` 1 good, 0 junk) of ``docs``.
 
-    Rows without a label or a text teach nothing.  Beyond ``most`` labelled
-    documents a fixed pseudo-random choice of them is used.
+    Rows without a label or a text teach nothing.  Equal texts count
+    once, and beyond ``most`` of them a fixed pseudo-random choice is used.
     """
-    known = labels.where("quality IS NOT NULL").selectExpr("doc_id", "quality AS label")
-    rows = docs.where("text IS NOT NULL").select("doc_id", "text").join(bounded_sample(known, most), "doc_id")
-    return train(rows, FEATURES, UPDATES)
+    return train(training_texts(docs, labels.selectExpr("doc_id", "quality AS label"), most), FEATURES, UPDATES)
 
 
 def add_quality(docs: DataFrame, model: LinearModel, name: str = "score") -> DataFrame:

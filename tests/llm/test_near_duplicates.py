@@ -106,18 +106,26 @@ def test_vectors_link_as_all_pairs_do(spark):
     assert all(got[i] == (0, i, True) for i in range(len(vectors), len(rows)))
 
 
-def test_no_link_is_lost_among_vectors_that_lean_one_way(spark):
+@pytest.mark.parametrize("lean", [0.0, 1.0])
+def test_links_at_the_wanted_cosine_are_found(spark, monkeypatch, lean):
+    """Pairs made just above the threshold, the hardest ones; buckets are split into small blocks."""
+    monkeypatch.setattr(near_vectors, "SHARED", 100)
+    monkeypatch.setattr(near_vectors, "BLOCK", 150)
     rng = np.random.default_rng(3)
     x = rng.normal(size=(3000, 64)) / 8
-    x[:, 0] += 1
+    x[:, 0] += lean
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     aside = rng.normal(size=x.shape)
     aside -= (aside * x).sum(axis=1, keepdims=True) * x
     x = np.concatenate([x, 0.951 * x + (1 - 0.951**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)])
-    got = near_vectors.near_duplicate_vectors(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>"))
+    vectors = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
     near = np.argwhere(np.triu(x @ x.T >= 0.95, 1))
+    exact = np.bincount(near.ravel(), minlength=len(x))
     assert len(near) >= 3000
-    assert [r.n_links for r in got.orderBy("vec_id").collect()] == np.bincount(near.ravel(), minlength=len(x)).tolist()
+    found = np.array([r.n_links for r in near_vectors.near_duplicate_vectors(vectors).orderBy("vec_id").collect()])
+    assert (found <= exact).all()
+    assert found.sum() >= 0.985 * exact.sum()
+    assert [r.n_links for r in near_vectors.near_duplicate_vectors(vectors, all_pairs=True).orderBy("vec_id").collect()] == exact.tolist()
 
 
 def test_no_vectors(spark):

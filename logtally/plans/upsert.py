@@ -9,19 +9,21 @@ disappear.
 Storage under ``store_dir``:
 
 * ``usage/v=<n>``        - the whole usage table after batch ``n``;
-* ``merged_files/v=<n>`` - the file ids merged by batch ``n``;
+* ``merged_files/v=<n>`` - the files merged by batch ``n`` and how many lines each had;
+* ``file_usage/v=<n>``   - what each of these files added to the usage table;
 * ``commits``            - one row per committed batch (version, batch key).
 
-A batch is committed when its commit row is appended, after both of its
+A batch is committed when its commit row is appended, after all of its
 tables are written.  A restarted job reads the commit log, skips every file
 merged by a committed version and rewrites the versions of an interrupted
 batch in full, so re-running a merged batch changes nothing, while files
-that arrive later are merged in new versions.
+that arrive later are merged in new versions.  If more lines of a merged file
+arrive, the file is counted again, and its usage replaces what it added before.
 
-Each run parses only lines of files that no committed batch has merged
-(found from the ``file_id`` column alone): one distributed pass counts their
-usage per (batch, year, month, ontology); each merge step then works on that
-small staged table and the previous snapshot, never on the raw logs.
+Each run parses only lines of files that are new or have grown (found from
+the ``file_id`` column alone): one distributed pass counts their usage per
+(batch, year, month, ontology); each merge step then works on that small
+staged table and the previous snapshot, never on the raw logs.
 """
 
 from __future__ import annotations
@@ -81,30 +83,36 @@ def upsert_usage(spark: SparkSession, lines: DataFrame, files: DataFrame, catalo
     done = spark.read.schema(COMMIT_SCHEMA).parquet(commits_dir).agg(F.max("version").alias("version")).first()
     version = done["version"] if done["version"] is not None else 0
 
-    arrived = lines.select("file_id").distinct()
+    arrived = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
+    taken_back = spark.createDataFrame([], "file_id long, " + USAGE_CSV_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " "))
     if version > 0:
-        # Only lines of files not merged yet are parsed: their ids come from
-        # a scan of the file_id column alone, and in steady state they are a
-        # few new files, small enough for Spark to broadcast into the scan.
-        merged_files = (spark.read.parquet(store_dir + "/merged_files")
-                        .filter(F.col("v") <= F.lit(version)).select("file_id"))
-        arrived = arrived.join(merged_files, on="file_id", how="left_anti")
+        # In steady state these are a few files, small enough for Spark to
+        # broadcast into the scan of the lines.
+        merged_files = (spark.read.parquet(store_dir + "/merged_files").filter(F.col("v") <= F.lit(version))
+                        .groupBy("file_id").agg(F.max("v").alias("v"), F.max("lines").alias("merged")))
+        arrived = (arrived.join(merged_files, on="file_id", how="left")
+                   .filter(F.col("merged").isNull() | (F.col("lines") > F.col("merged"))).checkpoint())
         lines = lines.join(arrived, on="file_id", how="left_semi")
+        taken_back = spark.read.parquet(store_dir + "/file_usage").join(arrived, on=["file_id", "v"]).select("file_id", *USAGE_KEYS, "count")
     # A file counts as merged once its lines were there, not when it is listed.
-    file_batches = arrived.join(files.select("file_id", _batch_key("received_at", period).alias("batch")), on="file_id", how="left")
-    file_batches = file_batches.select("file_id", F.coalesce("batch", F.lit(LAST_BATCH)).alias("batch")).checkpoint()
+    keyed = files.select("file_id", _batch_key("received_at", period).alias("batch"))
+    file_batches = arrived.select("file_id", "lines").join(keyed, on="file_id", how="left")
+    file_batches = file_batches.select("file_id", "lines", F.coalesce("batch", F.lit(LAST_BATCH)).alias("batch")).checkpoint()
     staged = staged_batch_counts(lines, files, catalog, period).checkpoint()
+    taken_back = taken_back.join(file_batches, on="file_id").withColumn("count", -F.col("count")).checkpoint()
 
     batches = sorted(r["batch"] for r in file_batches.select("batch").distinct().collect())
     for batch in batches:
         previous = (usage_version(spark, store_dir, version) if version > 0
                     else spark.createDataFrame([], USAGE_CSV_SCHEMA))
-        delta = staged.filter(F.col("batch") == batch).select(*USAGE_KEYS, "count")
+        added = staged.filter(F.col("batch") == batch)
+        delta = added.select(*USAGE_KEYS, "count").unionByName(taken_back.filter(F.col("batch") == batch).select(*USAGE_KEYS, "count"))
         merged = (previous.unionByName(delta).groupBy(*USAGE_KEYS)
                   .agg(F.sum("count").cast("bigint").alias("count")).select(*USAGE_KEYS, "count"))
         version += 1
         merged.write.mode("overwrite").parquet("%s/usage/v=%d" % (store_dir, version))
-        (file_batches.filter(F.col("batch") == batch).select("file_id")
+        added.select("file_id", *USAGE_KEYS, "count").write.mode("overwrite").parquet("%s/file_usage/v=%d" % (store_dir, version))
+        (file_batches.filter(F.col("batch") == batch).select("file_id", "lines")
          .write.mode("overwrite").parquet("%s/merged_files/v=%d" % (store_dir, version)))
         spark.createDataFrame([(version, batch)], COMMIT_SCHEMA).write.mode("append").parquet(commits_dir)
     if version == 0:

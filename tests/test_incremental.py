@@ -194,3 +194,14 @@ def test_numbered_lines_do_not_depend_on_later_splits(spark, tmp_path):
         assert [r.value for r in numbered.orderBy("line_no").collect()] == text
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_upsert_counts_the_rest_of_a_merged_file(spark, sample, tmp_path):
+    """Half of every file's lines come first, and all of them later."""
+    lines, files, catalog = tables.log_lines(spark, sample), tables.log_files(spark, sample), tables.ontologies(spark, sample)
+    store = str(tmp_path / "store")
+    half = lines.filter("line_no % 2 = 0")
+    assert _bag(upsert.upsert_usage(spark, half, files, catalog, store, "quarter")) == _bag(usage.monthly_usage(half, catalog))
+    want = _bag(usage.monthly_usage(lines, catalog))
+    assert _bag(upsert.upsert_usage(spark, lines, files, catalog, store, "quarter")) == want
+    assert _bag(upsert.upsert_usage(spark, lines, files, catalog, store, "quarter")) == want

@@ -12,6 +12,8 @@ document lies, and the mix is then a matter of comparing each document with that
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -55,10 +57,12 @@ def add_copies(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     ``docs`` has ``doc_id, text, source``; see ``source_targets`` for the targets.  Within a
     source all documents are equally likely, or the likelier the higher ``chance`` (a
     positive number) is.  A source's words differ from its target by half of one document
-    at most; rows that repeat a doc_id are taken together.  Null texts have size 0.  The
+    at most; rows that repeat a doc_id are taken together, and
+    so are equal texts without one.  Null texts have size 0.  The
     result depends on the rows and the seed only.
     """
-    u = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
+    number = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
+    u = (F.pmod(number, F.lit(1 << 40)) + 0.5) / float(1 << 40)
     odds = u / (1 - u) / (F.lit(1.0) if chance is None else chance)
     sized = docs.select("doc_id", "source", word_count().alias("size"), odds.alias("_odds"), F.struct(*_columns(docs)).alias("_row"))
     lean = materialise(sized.drop("_row"))
@@ -80,9 +84,9 @@ def _plan(docs: DataFrame, targets: DataFrame) -> DataFrame:
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = materialise(targets.withColumn("whole", F.floor(ratio + 1e-12).cast("int")))
     part = ratio - F.col("whole")
-    rest = targets.where(part > 1e-12).select(F.col("source").alias("_source"), (F.col("target") - F.col("whole") * F.col("source_size")).alias("rest"), (part / (1 - part)).alias("wished"))
-    ranked = docs.join(rest, F.col("source").eqNullSafe(F.col("_source"))).withColumn("rank", F.col("_odds") / F.col("wished"))
-    ranked = ranked.withColumn("slice", F.floor(F.col("rank") / (1 + F.col("rank")) * SLICES))
+    rest = targets.where(part > 1e-12).select(F.col("source").alias("_source"), (F.col("target") - F.col("whole") * F.col("source_size")).alias("rest"))
+    # Inclusion odds only scale the odds of a source, so that these give the same order, in even slices.
+    ranked = docs.join(rest, F.col("source").eqNullSafe(F.col("_source"))).withColumn("slice", F.floor(F.col("_odds") / (1 + F.col("_odds")) * SLICES))
     slices = ranked.groupBy("source", "slice").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = materialise(slices.select(F.col("source").alias("_source"), F.col("slice").alias("_slice"), F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("earlier")))
@@ -93,8 +97,11 @@ def _plan(docs: DataFrame, targets: DataFrame) -> DataFrame:
     return targets.join(last.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
 
 
-def mixed(docs: DataFrame, weights: list[float], share: float = 1.5) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them."""
+def mixed(docs: DataFrame, weights: list[float], share: float = 1.5, most: int = 2) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, ``most`` times at most.
+
+    All first copies come before all second ones, so that copies do not end up side by side.
+    """
     whole = docs.select("doc_id", "source", "text", F.struct(*_columns(docs)).alias("_whole"))
-    return (add_copies(whole, weights, share).where("copies > 0")
-            .select("_whole", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")).select("_whole.*"))
+    taken = add_copies(whole, weights, share, most)
+    return reduce(DataFrame.union, (taken.where(F.col("copies") > k).select("_whole.*") for k in range(most)))

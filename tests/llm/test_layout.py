@@ -60,6 +60,25 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.mixed(docs.limit(0), [1]).collect() == []
 
 
+def test_copies_are_packed_apart_and_slices_are_even(spark, tmp_path, monkeypatch):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "repeat('w ', CAST(1 + id % 9 AS INT)) AS text", "IF(id % 10 = 0, 'rare', 'x') AS source")
+    mixing.mixed(docs, [3, 1]).write.parquet(str(tmp_path / "mixed"))
+    batches = defaultdict(list)
+    for r in corpus_pipeline.pack(spark, spark.read.parquet(str(tmp_path / "mixed")), "").collect():
+        batches[r.doc_id].append(r.batch)
+    twice = [b for b in batches.values() if len(b) == 2]
+    assert len(twice) > 500
+    assert sum(a == b for a, b in twice) < 0.01 * len(twice)
+
+    largest = []
+    plain = mixing.materialise
+    monkeypatch.setattr(mixing, "SLICES", 200)
+    monkeypatch.setattr(mixing, "materialise", lambda df: largest.append(df) or plain(df))
+    mixing.add_copies(docs, [1], share=0.0001).count()
+    earlier = sorted(r.earlier for df in largest if "earlier" in df.columns for r in df.where("_source = 'x'").collect())
+    assert max(b - a for a, b in zip(earlier, earlier[1:], strict=False)) < 0.02 * earlier[-1]
+
+
 def test_higher_chances_are_taken_more_often(spark):
     docs = spark.range(4000).selectExpr("id AS doc_id", "'a b c' AS text", "'s' AS source")
     got = mixing.add_copies(docs, [1], share=0.5, chance=F.when(F.col("doc_id") % 2 == 0, 3.0).otherwise(1.0)).collect()

@@ -87,22 +87,26 @@ def file_line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def log_coverage_gaps(spark: SparkSession, data_dir: str, percent: int = 5) -> DataFrame:
-    """Runs of days between a server's first and last logged day without its logs.
+def covered_days(lines: DataFrame, files: DataFrame, percent: int = 5) -> DataFrame:
+    """``server_id, log_date``: the days for which a server's logs are there.
 
     A file covers the dates that at least ``percent`` of its dated lines carry,
     so that a few stray old lines cover nothing; a server is covered on the
     dates of its files.  Repeated rows count once: line numbers are collected
     as bits, as in ``file_line_stats``.
     """
-    dated = parse_records(tables.log_lines(spark, data_dir)).filter(F.col("log_date").isNotNull())
+    dated = parse_records(lines).filter(F.col("log_date").isNotNull())
     ranges = dated.groupBy("file_id", "log_date", F.bitmap_bucket_number("line_no").alias("_range")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("line_no")).alias("_lines"))
     per_day = ranges.groupBy("file_id", "log_date").agg(F.sum(F.bitmap_count("_lines")).alias("lines"))
     in_file = F.sum("lines").over(Window.partitionBy("file_id"))
     covering = per_day.withColumn("_all", in_file).filter(F.col("lines") * 100 >= F.col("_all") * percent)
-    files = tables.log_files(spark, data_dir).select("file_id", "server_id")
-    covered = covering.join(files, on="file_id").select("server_id", "log_date").distinct()
+    return covering.join(files.select("file_id", "server_id"), on="file_id").select("server_id", "log_date").distinct()
+
+
+def log_coverage_gaps(spark: SparkSession, data_dir: str, percent: int = 5) -> DataFrame:
+    """Runs of days between a server's first and last logged day without its logs."""
+    covered = covered_days(tables.log_lines(spark, data_dir), tables.log_files(spark, data_dir), percent)
     before = F.lag("log_date").over(Window.partitionBy("server_id").orderBy("log_date"))
     return (covered.withColumn("_before", before)
             .select("server_id", F.date_add("_before", 1).alias("first_day"), F.date_sub("log_date", 1).alias("last_day"),

@@ -6,10 +6,16 @@ Every line of every file counts, plain or gzip, in sub-folders too.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.functions.columns import contains_any
+from logtally.functions.grammar import BOT_TOKENS, STRICT_BOT_TOKENS
+from logtally.operators.components import materialise
+from logtally.operators.filters import api_success, is_api, is_asset, status_ok, well_formed
+from logtally.operators.parse import parse_records
 from logtally.plans import merge
 from logtally.plans.usage import monthly_usage
 from logtally.sources import tables
@@ -35,6 +41,34 @@ def log_folder_usage_report(spark: SparkSession, data_dir: str, catalog_dir: str
     return write_single_csv(monthly_usage(lines, tables.ontologies(spark, catalog_dir)), out_dir or new_work_dir(spark, "log_folder_usage"))
 
 
+def traffic_figures(lines: DataFrame) -> DataFrame:
+    """``report, year, month, count``: the line counts and the monthly traffic, in one pass.
+
+    ``lines``, ``non_bot_lines`` and ``clean_requests`` are one row each; ``api`` has
+    successful API requests by month number, ``ui`` those of the user interface by month.
+    """
+    strict, asset = contains_any("value", STRICT_BOT_TOKENS), is_asset()
+    tests = {
+        "lines": F.lit(True),
+        "non_bot_lines": ~contains_any("value", BOT_TOKENS),
+        "clean_requests": ~strict & well_formed() & ~asset,
+        "api": ~strict & well_formed() & ~asset & api_success(),
+        "ui": ~strict & ~asset & status_ok() & ~is_api(),
+    }
+    months = materialise(parse_records(lines, skip=strict).groupBy("year", "month").agg(*(F.count_if(F.coalesce(test, F.lit(False))).alias(name) for name, test in tests.items())))
+    totals = months.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in list(tests)[:3]))
+    none = F.lit(None).cast("int")
+    parts = [totals.select(F.lit(c).alias("report"), none.alias("year"), none.alias("month"), F.col(c).alias("count")) for c in totals.columns]
+    parts.append(months.filter("api > 0").groupBy("month").agg(F.sum("api").alias("count")).select(F.lit("api").alias("report"), none.alias("year"), "month", "count"))
+    parts.append(months.filter("ui > 0").select(F.lit("ui").alias("report"), "year", "month", F.col("ui").alias("count")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def log_folder_traffic_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Line counts and monthly API and user-interface traffic of all text logs in a folder, as one CSV file."""
+    return write_single_csv(traffic_figures(read_log_text(spark, data_dir)), out_dir or new_work_dir(spark, "log_folder_traffic"))
+
+
 def usage_file_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage reports of several servers, a folder of CSV files, merged and ranked."""
     return merge.merged_usage_ranking_from_csv(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from logtally.plans import bots, clients, files, folders, forecast, merge, records, steps, traffic, upsert, usage
+from logtally.plans import bots, client_overlap, clients, complete_usage, files, folders, forecast, merge, records, steps, traffic, upsert, usage
 from logtally.streaming import jobs as streaming
 
 REPORTS = {
@@ -95,6 +95,13 @@ REPORTS = {
     "usage_report_reconciliation": files.usage_report_reconciliation,
     "log_folder_line_count": folders.log_folder_line_count,
     "log_folder_usage_report": folders.log_folder_usage_report,
+    "log_folder_traffic_reports": folders.log_folder_traffic_reports,
+    "all_client_ontology_usage": complete_usage.all_client_ontology_usage,
+    "usage_without_automated_clients": complete_usage.usage_without_automated_clients,
+    "service_wide_usage": complete_usage.service_wide_usage,
+    "gap_adjusted_usage": complete_usage.gap_adjusted_usage,
+    "client_overlap_over_time": client_overlap.client_overlap_over_time,
+    "annual_ontology_report": usage.annual_ontology_report,
     "usage_file_ranking": folders.usage_file_ranking,
     "usage_forecast": forecast.usage_forecast,
     "streaming_ontology_usage": streaming.streaming_ontology_usage,

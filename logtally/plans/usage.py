@@ -19,17 +19,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.columns import byte_value, contains_none, status_class, utc_log_date
-from logtally.functions.grammar import API_TOKEN, ASSET_TOKENS, BOT_TOKENS, GRAPH_TOKEN, STRICT_BOT_TOKENS
+from logtally.functions.grammar import API_TOKEN, ASSET_TOKENS, BOT_TOKENS, GRAPH_TOKEN, RECORD_PATTERN, STRICT_BOT_TOKENS
 from logtally.operators import aggregate
 from logtally.operators.filters import (
     ONTOLOGY_PATH_FRAGMENT,
     OK_STATUS_FRAGMENT,
     drop_allow_listed,
+    is_api,
     keep_allow_listed,
     keep_lines_containing,
     raw_line_mentions,
     status_ok,
 )
+from logtally.operators.components import materialise
 from logtally.operators.parse import add_ontology_path, parse_records
 from logtally.operators.ranking import top_k_with_ties
 from logtally.sources import tables
@@ -42,31 +44,31 @@ USAGE_KEYS = ["year", "month", "ontology"]
 USAGE_EXCLUDED = ASSET_TOKENS + (GRAPH_TOKEN,)
 
 
-def ontology_records(lines: DataFrame, bot_tokens: Sequence[str] = STRICT_BOT_TOKENS) -> DataFrame:
+def ontology_records(lines: DataFrame, bot_tokens: Sequence[str] = STRICT_BOT_TOKENS, pattern: str = RECORD_PATTERN) -> DataFrame:
     """Non-bot lines parsed into ontology-use records (helper fields kept)."""
-    return add_ontology_path(parse_records(lines.filter(~raw_line_mentions(lines, bot_tokens))))
+    return add_ontology_path(parse_records(lines.filter(~raw_line_mentions(lines, bot_tokens)), pattern=pattern))
 
 
-def cleaned_ontology_rows(lines: DataFrame, bot_tokens: Sequence[str] = STRICT_BOT_TOKENS) -> DataFrame:
+def cleaned_ontology_rows(lines: DataFrame, bot_tokens: Sequence[str] = STRICT_BOT_TOKENS, pattern: str = RECORD_PATTERN) -> DataFrame:
     """Ontology-use records that pass the request exclusions (any status, any id)."""
-    return ontology_records(lines, bot_tokens).filter(contains_none("request", USAGE_EXCLUDED))
+    return ontology_records(lines, bot_tokens, pattern).filter(contains_none("request", USAGE_EXCLUDED))
 
 
-def counted_rows(lines: DataFrame, catalog: DataFrame, bot_tokens: Sequence[str] = STRICT_BOT_TOKENS) -> DataFrame:
-    """The rows the monthly usage report counts.
+def counted_rows(lines: DataFrame, catalog: DataFrame, bot_tokens: Sequence[str] = STRICT_BOT_TOKENS, pattern: str = RECORD_PATTERN) -> DataFrame:
+    """The rows the monthly usage report counts, read with the line pattern ``pattern``.
 
     Lines without an ontology path or without a ``200`` status field are
     dropped by substring tests before the parse; the record filters would
     drop them anyway.
     """
     lines = keep_lines_containing(lines, [OK_STATUS_FRAGMENT, ONTOLOGY_PATH_FRAGMENT])
-    rows = cleaned_ontology_rows(lines, bot_tokens).filter(status_ok())
+    rows = cleaned_ontology_rows(lines, bot_tokens, pattern).filter(status_ok())
     return keep_allow_listed(rows, tables.allow_list(catalog))
 
 
-def monthly_usage(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+def monthly_usage(lines: DataFrame, catalog: DataFrame, pattern: str = RECORD_PATTERN) -> DataFrame:
     """Counted rows per (year, month, ontology)."""
-    return aggregate.count_by_month_ontology(counted_rows(lines, catalog))
+    return aggregate.count_by_month_ontology(counted_rows(lines, catalog, pattern=pattern))
 
 
 def _usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,3 +347,33 @@ def term_popularity(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     rows = rows.select(*USAGE_KEYS, requested_term().alias("iri")).filter(F.col("iri").isNotNull())
     per_term = aggregate.count_by(rows, USAGE_KEYS + ["iri"], name="requests")
     return top_k_with_ties(per_term, USAGE_KEYS, "requests", k)
+
+
+def yearly_report(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Requests, clients, rank, busiest month and the year before, for every year and listed ontology.
+
+    Ontologies without use have zeros.  Ties share a rank, and the earliest of equally busy
+    months counts.
+    """
+    rows = counted_rows(lines, catalog).filter(F.col("year").isNotNull())
+    months = materialise(rows.groupBy("year", "ontology", "month", "remote_ip").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(is_api()).alias("api_requests")))
+    busiest = (months.groupBy("year", "ontology", "month").agg(F.sum("requests").alias("n")).groupBy("year", "ontology")
+               .agg(F.min(F.struct((-F.col("n")).alias("n"), "month")).getField("month").alias("busiest_month")))
+    used = months.groupBy("year", "ontology").agg(
+        F.sum("requests").alias("requests"), F.sum("api_requests").alias("api_requests"),
+        F.count_distinct(F.when(F.col("remote_ip") != "", F.col("remote_ip"))).alias("clients")).join(busiest, ["year", "ontology"])
+    listed = catalog.filter("listed").select(F.col("ontology_id").alias("ontology"), "title", "domain")
+    every = listed.crossJoin(months.select("year").distinct())  # as many rows as the report has
+    figures = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("requests", "api_requests", "clients")]
+    filled = every.join(used, ["year", "ontology"], "left").select("year", "ontology", "title", "domain", *figures, "busiest_month")
+    before = Window.partitionBy("ontology").orderBy("year").rangeBetween(-1, -1)
+    rank = F.rank().over(Window.partitionBy("year").orderBy(F.desc("requests")))
+    return filled.select("year", "ontology", "title", "domain", "requests", "api_requests", "clients",
+                         rank.alias("rank"), "busiest_month", F.sum("requests").over(before).alias("previous_requests"))
+
+
+def annual_ontology_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A report card per year and allow-listed ontology, written as one CSV file."""
+    out_dir = out_dir or new_work_dir(spark, "annual_ontology_report")
+    return write_single_csv(yearly_report(tables.log_lines(spark, data_dir), tables.ontologies(spark, data_dir)), out_dir)

@@ -19,10 +19,10 @@ NEIGHBOURS, HIDDEN = 20, 256
 def nearest(queries: np.ndarray, vectors: np.ndarray, k: int, own: np.ndarray | None = None) -> np.ndarray:
     """Rows of the ``k`` largest inner products of each query, without row ``own`` of each, in no order."""
     found = []
-    for at in range(0, len(queries), 1_024):
-        scores = queries[at : at + 1_024] @ vectors.T
+    for at in range(0, len(queries), 256):
+        scores = queries[at : at + 256] @ vectors.T
         if own is not None:
-            scores[np.arange(len(scores)), own[at : at + 1_024]] = -np.inf
+            scores[np.arange(len(scores)), own[at : at + 256]] = -np.inf
         found.append(np.argpartition(-scores, min(k, scores.shape[1]) - 1, axis=1)[:, :k])
     return np.concatenate(found)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from logtally.plans import bots, client_overlap, clients, complete_usage, files, folders, forecast, merge, records, steps, traffic, upsert, usage
+from logtally.plans import bots, change_points, client_overlap, clients, complete_usage, files, folders, forecast, merge, records, steps, traffic, upsert, usage
 from logtally.streaming import jobs as streaming
 
 REPORTS = {
@@ -101,6 +101,7 @@ REPORTS = {
     "service_wide_usage": complete_usage.service_wide_usage,
     "gap_adjusted_usage": complete_usage.gap_adjusted_usage,
     "client_overlap_over_time": client_overlap.client_overlap_over_time,
+    "usage_change_points": change_points.usage_change_points,
     "annual_ontology_report": usage.annual_ontology_report,
     "usage_file_ranking": folders.usage_file_ranking,
     "usage_forecast": forecast.usage_forecast,

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from logtally.plans import bots, change_points, client_overlap, clients, complete_usage, files, folders, forecast, merge, records, steps, traffic, upsert, usage
+from logtally.plans import bots, caching, change_points, client_overlap, clients, complete_usage, files, folders, forecast, links, merge, records, steps, traffic, upsert, usage, visit_paths
+from logtally.streaming import alerts
 from logtally.streaming import jobs as streaming
 
 REPORTS = {
@@ -103,6 +104,10 @@ REPORTS = {
     "client_overlap_over_time": client_overlap.client_overlap_over_time,
     "usage_change_points": change_points.usage_change_points,
     "annual_ontology_report": usage.annual_ontology_report,
+    "broken_links": links.broken_links,
+    "cache_savings": caching.cache_savings,
+    "frequent_visit_paths": visit_paths.frequent_visit_paths,
+    "live_client_alerts": alerts.live_client_alerts,
     "usage_file_ranking": folders.usage_file_ranking,
     "usage_forecast": forecast.usage_forecast,
     "streaming_ontology_usage": streaming.streaming_ontology_usage,

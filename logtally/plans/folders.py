@@ -11,13 +11,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import contains_any
+from logtally.functions.columns import contains_any, contains_none
 from logtally.functions.grammar import BOT_TOKENS, STRICT_BOT_TOKENS
+from logtally.operators import aggregate
 from logtally.operators.components import materialise
-from logtally.operators.filters import api_success, is_api, is_asset, status_ok, well_formed
-from logtally.operators.parse import parse_records
+from logtally.operators.filters import (
+    OK_STATUS_FRAGMENT,
+    ONTOLOGY_PATH_FRAGMENT,
+    api_success,
+    is_api,
+    is_asset,
+    keep_allow_listed,
+    status_ok,
+    well_formed,
+)
+from logtally.operators.parse import add_ontology_path, parse_records
 from logtally.plans import merge
-from logtally.plans.usage import monthly_usage
+from logtally.plans.usage import USAGE_EXCLUDED, USAGE_KEYS
 from logtally.sources import tables
 from logtally.sources.reports import write_single_csv
 from logtally.sources.storage import new_work_dir
@@ -31,14 +41,28 @@ def log_folder_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log_text(spark, data_dir).agg(F.count(F.lit(1)).alias("count"))
 
 
+def usage_and_line_count(lines: DataFrame, catalog: DataFrame) -> tuple[DataFrame, int]:
+    """The monthly usage report and the number of all lines, in one pass over the text.
+
+    Lines that the report cannot count are not parsed and form a group of their own.
+    """
+    possible = contains_any("value", [OK_STATUS_FRAGMENT]) & contains_any("value", [ONTOLOGY_PATH_FRAGMENT]) & contains_none("value", STRICT_BOT_TOKENS)
+    records = add_ontology_path(parse_records(lines, skip=~possible))
+    counted = status_ok() & contains_none("request", USAGE_EXCLUDED)
+    keys = [F.when(counted, F.col(c)).alias(c) for c in USAGE_KEYS]
+    groups = materialise(aggregate.count_by(records.select(counted.alias("counted"), *keys), ["counted", *USAGE_KEYS]))
+    total = groups.agg(F.sum("count")).first()[0] or 0
+    return keep_allow_listed(groups.filter("counted"), tables.allow_list(catalog)).select(*USAGE_KEYS, "count"), total
+
+
 def log_folder_usage_report(spark: SparkSession, data_dir: str, catalog_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly ontology usage of all text logs in a folder, written as one CSV file.
 
     ``catalog_dir`` holds the ``ontologies`` table.  The number of lines is logged.
     """
-    lines = read_log_text(spark, data_dir)
-    log.info("%d lines in %s", lines.count(), data_dir)
-    return write_single_csv(monthly_usage(lines, tables.ontologies(spark, catalog_dir)), out_dir or new_work_dir(spark, "log_folder_usage"))
+    report, total = usage_and_line_count(read_log_text(spark, data_dir), tables.ontologies(spark, catalog_dir))
+    log.info("%d lines in %s", total, data_dir)
+    return write_single_csv(report, out_dir or new_work_dir(spark, "log_folder_usage"))
 
 
 def traffic_figures(lines: DataFrame) -> DataFrame:

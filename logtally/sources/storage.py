@@ -40,3 +40,21 @@ def _is_local(sc, path: str) -> bool:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder for one run of a job."""
     return "%s/logtally/%s-%s" % (checkpoint_root(spark), name, uuid.uuid4().hex[:12])
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that fit a glob, from the folder listing alone."""
+    path, files = _file_system(spark, pattern)
+    return [str(found.getPath()) for found in files.globStatus(path) or []]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; only for folders that the calling job has made in the same run."""
+    found, files = _file_system(spark, path)
+    files.delete(found, True)
+
+
+def _file_system(spark: SparkSession, path: str):
+    sc = spark.sparkContext
+    found = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(sc._jsc.hadoopConfiguration())

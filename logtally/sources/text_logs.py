@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logtally.operators.components import materialise
 from logtally.sources.storage import new_work_dir
 
 LINE_TABLE_SCHEMA = T.StructType([
@@ -54,23 +55,24 @@ def file_id_of(file_path: str) -> F.Column:
     return F.regexp_extract(file_path, r"/([0-9]+)/[^/]+$", 1).try_cast("bigint")
 
 
-def number_lines(text: DataFrame) -> DataFrame:
+def number_lines(text: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Number the lines of a text scan (``value, file_path, block_start``).
 
     Must be applied directly to the scan, before any shuffle.  Saves the scan
-    in the session's checkpoint folder.  Returns ``file_id, line_no, value,
-    file_path``.
+    in the session's checkpoint folder.  Returns the lines, ``file_id, line_no,
+    value``, and the files, ``file_id, file_path, lines``.
     """
     saved = new_work_dir(text.sparkSession, "text_lines")
     text.withColumn("_row", F.monotonically_increasing_id()).write.parquet(saved)
     rows = text.sparkSession.read.parquet(saved)
-    splits = rows.groupBy("file_path", "block_start").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row"))
+    splits = materialise(rows.groupBy("file_path", "block_start").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row")))
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_first_line", F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1)
-    numbered = rows.join(splits, on=["file_path", "block_start"])
+    starts = splits.withColumn("_first_line", F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1)
     line_no = (F.col("_first_line") + F.col("_row") - F.col("_first_row")).cast("int")
-    return numbered.select(file_id_of("file_path").alias("file_id"), line_no.alias("line_no"), "value", "file_path")
+    file_id = file_id_of("file_path").alias("file_id")
+    numbered = rows.join(starts, on=["file_path", "block_start"]).select(file_id, line_no.alias("line_no"), "value")
+    return numbered, splits.groupBy("file_path").agg(F.sum("_n").alias("lines")).select(file_id, "file_path", "lines")
 
 
 def read_log_text(spark: SparkSession, paths) -> DataFrame:
@@ -82,7 +84,7 @@ def read_log_text(spark: SparkSession, paths) -> DataFrame:
 def read_log_files(spark: SparkSession, paths) -> DataFrame:
     """Numbered lines of plain or gzip log files (a batch read)."""
     text = spark.read.option("lineSep", "\n").text(paths)
-    return number_lines(_with_file_positions(text))
+    return number_lines(_with_file_positions(text))[0]
 
 
 def ingest_log_files(spark: SparkSession, landing: str, table_dir: str,
@@ -104,10 +106,9 @@ def ingest_log_files(spark: SparkSession, landing: str, table_dir: str,
     arriving = _with_file_positions(reader.load(landing.rstrip("/") + "/*/*"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        numbered = number_lines(batch).withColumn("batch", F.lit(batch_id).cast("bigint"))
-        loaded = numbered.groupBy("file_id", "file_path", "batch").agg(F.count(F.lit(1)).alias("lines"))
+        numbered, loaded = number_lines(batch)
         for rows, schema, path in ((numbered, LINE_TABLE_SCHEMA, lines_dir), (loaded, MANIFEST_SCHEMA, manifest_dir)):
-            (rows.select(*schema.fieldNames()).write.mode("overwrite")
+            (rows.withColumn("batch", F.lit(batch_id).cast("bigint")).select(*schema.fieldNames()).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
     query = (arriving.writeStream.foreachBatch(load)

@@ -18,6 +18,8 @@ needed.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +32,10 @@ from logtally.plans.records import KEY_COLUMNS, route_lines
 from logtally.plans.traffic import api_clean_requests, clean_requests
 from logtally.plans.usage import counted_rows
 from logtally.sources import tables
-from logtally.sources.storage import new_work_dir
+from logtally.sources.storage import matching_paths, new_work_dir, remove_folder
+
+#: Result versions that a run keeps: the newest, and one that readers may still be reading.
+KEPT_VERSIONS = 2
 
 
 def table_glob(data_dir: str, name: str) -> str:
@@ -61,14 +66,19 @@ def publish_running_result(running: DataFrame, work_dir: str) -> DataFrame:
     State lives in ``<work_dir>/checkpoint``; every micro-batch writes the
     complete result as a new version, which ``latest_result`` finds once it is
     whole.  A micro-batch that fails before its commit is replayed with the same
-    input on restart and writes the same version again.
+    input on restart and writes the same version again.  A run removes its own older
+    versions and leaves those of earlier runs alone, so each run adds two at most.
     """
     spark = running.sparkSession
     version = work_dir + "/result/version=%d"
+    published = []
     spark.createDataFrame([], running.schema).write.mode("ignore").parquet(version % -1)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.repartition(1).write.mode("overwrite").parquet(version % batch_id)
+        published.append(batch_id)
+        if len(published) > KEPT_VERSIONS:
+            remove_folder(spark, version % published.pop(0))
 
     query = (running.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", work_dir + "/checkpoint")
@@ -81,10 +91,10 @@ def latest_result(spark: SparkSession, work_dir: str) -> DataFrame:
     """The newest result that ``publish_running_result`` has written to ``work_dir``.
 
     A version is a single file, so it is either there or not, and readers never
-    see a part of one.
+    see a part of one.  The newest is found by the names of the folders.
     """
-    versions = spark.read.parquet(work_dir + "/result")
-    newest = versions.agg(F.coalesce(F.max("version"), F.lit(-1))).first()[0]
+    files = matching_paths(spark, work_dir + "/result/version=*/part-*")
+    newest = max((int(re.search(r"/version=(-?\d+)/[^/]*$", path)[1]) for path in files), default=-1)
     return spark.read.parquet("%s/result/version=%d" % (work_dir, newest))
 
 

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from logtally.plans import merge, records, traffic, upsert, usage
+from logtally.plans import folders, merge, records, traffic, upsert, usage
 from logtally.sources import tables
 from logtally.sources.text_logs import ingest_log_files, loaded_files, read_log_files
 from logtally.streaming import jobs
@@ -54,6 +54,8 @@ def test_streaming_usage_and_counts_survive_a_restart(spark, sample, landing_par
     _deliver(spark, staged, inbox, [3, 4, 5])
     final = jobs.run_ontology_usage(jobs.line_stream(spark, inbox + "/*", 1), catalog, work)
     assert _bag(final) == _bag(usage.ontology_monthly_usage(spark, sample))
+    # Six micro-batches in two runs, of which each keeps its newest results, beside the first empty one.
+    assert sorted(os.listdir(work + "/result")) == ["version=%d" % v for v in (-1, 1, 2, 4, 5)]
 
     work = root + "/work_count"
     _deliver(spark, staged, root + "/inbox_count", [0, 1, 2, 3])
@@ -124,7 +126,7 @@ def test_text_loader_numbers_lines_exactly_and_resumes(spark, tmp_path):
     want.update({(103, 1): "late one", (103, 2): "late two"})
     assert final == want
     assert again == len(want)
-    assert sorted(r.file_id for r in loaded_files(spark, table).collect()) == [101, 102, 103]
+    assert sorted((r.file_id, r.lines) for r in loaded_files(spark, table).collect()) == [(101, 3000), (102, 3), (103, 2)]
 
 
 def test_upsert_batches_grow_and_rerun_changes_nothing(spark, tmp_path):
@@ -205,3 +207,11 @@ def test_upsert_counts_the_rest_of_a_merged_file(spark, sample, tmp_path):
     want = _bag(usage.monthly_usage(lines, catalog))
     assert _bag(upsert.upsert_usage(spark, lines, files, catalog, store, "quarter")) == want
     assert _bag(upsert.upsert_usage(spark, lines, files, catalog, store, "quarter")) == want
+
+
+def test_text_folder_gives_usage_and_line_count_in_one_pass(spark, sample):
+    lines, catalog = tables.log_lines(spark, sample), tables.ontologies(spark, sample)
+    report, total = folders.usage_and_line_count(lines.select("value"), catalog)
+    assert _bag(report) == _bag(usage.monthly_usage(lines, catalog))
+    assert total == lines.count()
+    assert folders.usage_and_line_count(lines.select("value").limit(0), catalog)[1] == 0

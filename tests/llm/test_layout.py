@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +26,39 @@ def test_best_matches_are_those_of_all_scores(spark):
     assert sorted(map(tuple, got.collect())) == sorted(expected)
 
 
+def test_blocks_below_the_cutoff_are_skipped(monkeypatch):
+    rng = np.random.default_rng(3)
+    compared = []
+    partial_scores = top_scores._partial_scores
+    monkeypatch.setattr(top_scores, "_partial_scores", lambda q, v: compared.append(len(q)) or partial_scores(q, v))
+    centres = np.eye(16) * 1000
+    queries = np.rint(centres[:4] + rng.normal(size=(4, 16)) * 20).astype(np.int64)
+    blocks = [np.rint(c + rng.normal(size=(30, 16)) * 20).astype(np.int64) for c in centres]
+
+    def batch(number, vectors):
+        columns = {"ids": np.arange(30) + 100 * number, "vectors": vectors, "query_ids": np.arange(-4, 0), "query_cutoffs": np.full(4, top_scores._NONE), "query_vectors": queries}
+        return pa.RecordBatch.from_pydict({name: pa.array([x.astype(np.int64).tobytes()], pa.binary()) for name, x in columns.items()})
+
+    found = pa.Table.from_batches(top_scores._best_of_task((batch(*b) for b in enumerate(blocks)), top_scores._best_of_lists, 5)).to_pylist()
+    scores = queries @ np.concatenate(blocks).T
+    assert sorted((r["query_id"], r["score"]) for r in found) == sorted((q - 4, s) for q in range(4) for s in np.sort(scores[q])[-5:])
+    assert compared == [4, 3, 2, 1]  # of 16 blocks; a query that has found its own block needs no other
+
+
+def test_clustered_and_equal_vectors_give_all_scores(spark, monkeypatch):
+    monkeypatch.setattr(top_scores, "CANDIDATES", 50)
+    monkeypatch.setattr(top_scores, "QUERIES", 7)
+    rng = np.random.default_rng(4)
+    exact = rng.integers(-9, 9, size=(6, 12))[rng.integers(0, 6, size=900)] * 4 + rng.integers(0, 2, size=(900, 12))
+    exact[300:600] = exact[300]  # a third of all rows are copies
+    rows = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(exact)], "vec_id long, embedding array<long>")
+    got = top_scores.best_matches(rows, F.col("vec_id") % 9 == 0, k=4, scale=1).collect()
+    scores = exact @ exact.T
+    expected = [(q, rank, i, scores[q, i]) for q in range(0, 900, 9)
+                for rank, i in enumerate(sorted((i for i in range(900) if i != q), key=lambda i: (-scores[q, i], i))[:4], start=1)]
+    assert sorted(map(tuple, got)) == expected
+
+
 def test_fewer_candidates_than_wanted(spark):
     rows = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in top_scores.best_matches(rows, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 1024 * 2048)]

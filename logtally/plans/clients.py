@@ -145,10 +145,14 @@ def approx_bytes_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     return agg.select("ontology", "n", *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
 
 
-def _sessioned_requests(spark: SparkSession, data_dir: str, idle_minutes: int) -> DataFrame:
+def timed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``client`` and ``ts`` (epoch seconds, NULL if not valid) of every cleaned request."""
     rows = clean_requests(tables.log_lines(spark, data_dir)).filter(_known_client())
-    events = rows.select(F.col("remote_ip").alias("client"), utc_log_seconds("date_time", "zone").alias("ts"))
-    return sessionize(events, idle_seconds=idle_minutes * 60)
+    return rows.select(F.col("remote_ip").alias("client"), utc_log_seconds("date_time", "zone").alias("ts"))
+
+
+def _sessioned_requests(spark: SparkSession, data_dir: str, idle_minutes: int) -> DataFrame:
+    return sessionize(timed_requests(spark, data_dir), idle_seconds=idle_minutes * 60)
 
 
 def _start_month(ts: str) -> list[F.Column]:

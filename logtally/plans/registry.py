@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from logtally.plans import bots, caching, change_points, client_overlap, clients, complete_usage, files, folders, forecast, links, merge, records, steps, traffic, upsert, usage, visit_paths
+from logtally.plans import bots, caching, change_points, client_overlap, clients, complete_usage, files, folders, forecast, links, merge, quarantine, records, schedules, steps, traffic, upsert, usage, visit_paths
 from logtally.streaming import alerts
 from logtally.streaming import jobs as streaming
 
@@ -108,6 +108,8 @@ REPORTS = {
     "cache_savings": caching.cache_savings,
     "frequent_visit_paths": visit_paths.frequent_visit_paths,
     "live_client_alerts": alerts.live_client_alerts,
+    "quarantine_templates": quarantine.quarantine_templates,
+    "scheduled_clients": schedules.scheduled_clients,
     "usage_file_ranking": folders.usage_file_ranking,
     "usage_forecast": forecast.usage_forecast,
     "streaming_ontology_usage": streaming.streaming_ontology_usage,

@@ -23,12 +23,13 @@ from logtally.llm import tokens
 from logtally.llm.linear import NGrams
 from logtally.operators.components import materialise
 
-#: Languages by family; one that is not listed counts to the family "other".
+#: Languages by family; those that are not listed make up families of at most ``UNLISTED``, in order of name.
 FAMILIES = {
     "germanic": ["af", "da", "de", "en", "is", "nl", "no", "sv"],
     "romance": ["ca", "es", "fr", "gl", "it", "pt", "ro"],
     "slavic": ["be", "bg", "cs", "hr", "pl", "ru", "sk", "sl", "sr", "uk"],
 }
+UNLISTED = 6
 UNDETERMINED = "und"
 
 #: Texts from which the machines learn at most, for each language.
@@ -37,8 +38,11 @@ TEXTS_PER_LANGUAGE = 2_000
 FEATURES = NGrams(gaps=(), stems=(2, 3, 4), frequency=True, bits=16)
 
 
-def family_of(language: str) -> str:
-    return next((name for name, languages in FAMILIES.items() if language in languages), "other")
+def families_of(languages: list[str]) -> dict[str, str]:
+    """The family of every language; machines thus grow with the languages, not with their pairs."""
+    listed = {language: name for name, members in FAMILIES.items() for language in members}
+    others = sorted(set(languages) - set(listed))
+    return {x: listed[x] if x in listed else "other %d" % (others.index(x) // UNLISTED) for x in languages}
 
 
 def hinge_fit(rows: list[tuple[np.ndarray, np.ndarray, int]], size: int, decay: float = 3e-6, passes: int = 25) -> np.ndarray:
@@ -75,13 +79,14 @@ class LanguageModel:
         for k in range(len(self.machines)):
             margins[:, k] += np.bincount(owners, self.weights[numbers, k], minlength=len(texts)) / np.maximum(totals, 1)
         of = {machine: margins[:, k] for k, machine in enumerate(self.machines)}
-        families = sorted({family_of(x) for x in self.languages})
+        family_of = families_of(self.languages)
+        families = sorted(set(family_of.values()))
         by_family = np.stack([of.get((f, ""), np.full(len(texts), 9.0)) for f in families])
         family, sure = by_family.argmax(axis=0), by_family.max(axis=0)
         votes = np.full((len(self.languages), len(texts)), -np.inf)
         least = np.full(votes.shape, 9.0)
         for k, language in enumerate(self.languages):
-            mine = families.index(family_of(language)) == family
+            mine = families.index(family_of[language]) == family
             won = np.zeros(len(texts))
             for pair in self.machines:
                 if language in pair:
@@ -106,16 +111,17 @@ def fit_languages(docs: DataFrame, most: int = TEXTS_PER_LANGUAGE) -> LanguageMo
     # ``most`` rows for each language; copies of a text, which share its hash, count once.
     rows = known.join(F.broadcast(chosen), ["lang", "row"]).groupBy("lang", "row").agg(F.first("text").alias("text"))
     rows = rows.withColumn("row", F.xxhash64("row", F.lit(1)))  # the order of learning must not depend on the language
-    families = sorted({family_of(x) for x in languages})
+    family_of = families_of(languages)
+    families = sorted(set(family_of.values()))
     machines = [(f, "") for f in families if len(families) > 1]
-    machines += [pair for pair in combinations(languages, 2) if family_of(pair[0]) == family_of(pair[1])]
+    machines += [pair for pair in combinations(languages, 2) if family_of[pair[0]] == family_of[pair[1]]]
     size = 1 << FEATURES.bits
 
     def features(batches):
         for batch in batches:
             described = (text for piece in tokens.pieces(batch["text"]) for text in zip(*FEATURES.lists(piece), strict=True))
             for lang, row, (numbers, values) in zip(batch["lang"].to_pylist(), batch["row"].to_pylist(), described, strict=True):
-                uses = [(k, 1 if lang == m[0] or not m[1] and family_of(lang) == m[0] else -1) for k, m in enumerate(machines) if not m[1] or lang in m]
+                uses = [(k, 1 if lang == m[0] or not m[1] and family_of[lang] == m[0] else -1) for k, m in enumerate(machines) if not m[1] or lang in m]
                 if uses:
                     yield pa.RecordBatch.from_pandas(pd.DataFrame({
                         "machine": pd.Series([k for k, _ in uses], dtype="int32"), "label": pd.Series([y for _, y in uses], dtype="int32"), "row": row,

@@ -24,18 +24,22 @@ def savings_by_lifetime(requests: DataFrame, lifetimes: Sequence[int]) -> DataFr
     """``year, month, lifetime, requests, hits, bytes_saved`` of one shared cache.
 
     ``requests`` has ``file_id, line_no, target, ts`` (seconds since the epoch) and
-    ``size`` (bytes, NULL counts as 0).  A request is a hit if its target was stored
-    less than ``lifetime`` seconds before; otherwise it stores the target anew.
-
-    All requests of a target within one second become one row before they are put in
-    order.  A target that everybody asks for thus costs the task that replays it a row
-    per second of the logs' time span, however many requests there are, and rows are
-    streamed through that task, never held together.
+    ``size`` (bytes, NULL counts as 0); equal rows are copies and count once.  A request
+    is a hit if its target was stored less than ``lifetime`` seconds before; otherwise it
+    stores the target anew.
+
+    All requests of a target within one second of a file become one row before they are
+    put in order.  A target that everybody asks for thus costs the task that replays it
+    at most a row per second and log file of that time, however many requests there are,
+    and rows are streamed through that task, never held together.
     """
-    first = F.min(F.struct("file_id", "line_no", F.coalesce("size", F.lit(0)).alias("size"))).getField("size")
-    seconds = requests.groupBy("target", "ts").agg(
-        F.count(F.lit(1)).alias("requests"), F.coalesce(F.sum("size"), F.lit(0)).alias("size"), first.alias("first_size"))
-    replayed = seconds.repartition("target").sortWithinPartitions("target", "ts").mapInPandas(
+    line = F.struct("line_no", F.coalesce("size", F.lit(0)).alias("size"))
+    # Spark finds the least struct by sorting, not in a hash table of all lines, and the
+    # grouping by second reuses that order.
+    lines = requests.repartition("file_id").groupBy("target", "ts", "file_id", "line_no", "size").agg(F.min(line).alias("line"))
+    seconds = lines.groupBy("target", "ts", "file_id").agg(
+        F.count(F.lit(1)).alias("requests"), F.coalesce(F.sum("size"), F.lit(0)).alias("size"), F.min("line").getField("size").alias("first_size"))
+    replayed = seconds.repartition("target").sortWithinPartitions("target", "ts", "file_id").drop("file_id").mapInPandas(
         lambda frames: _replay(frames, lifetimes), "ts long, requests long, size long, first_size long, stored array<boolean>")
 
     day = F.date_from_unix_date(F.floor(F.col("ts") / 86400).cast("int"))
@@ -88,8 +92,8 @@ def cache_savings(spark: SparkSession, data_dir: str, lifetimes: Sequence[int] =
     """
     records = parse_records(keep_lines_containing(tables.log_lines(spark, data_dir), [OK_STATUS_FRAGMENT]))
     repeats = repeated_deliveries(tables.log_files(spark, data_dir)).select("file_id")
-    requests = (records.filter(status_ok() & F.col("request").startswith("GET ")).join(repeats, "file_id", "left_anti")
+    requests = (records.filter(status_ok() & F.col("request").startswith("GET "))
                 .select("file_id", "line_no", F.split_part("request", F.lit(" "), F.lit(2)).alias("target"),
                         utc_log_seconds("date_time", "zone").alias("ts"), byte_value("bytes").alias("size"))
-                .filter(F.col("ts").isNotNull()).distinct())
-    return savings_by_lifetime(requests, lifetimes)
+                .filter(F.col("ts").isNotNull()))
+    return savings_by_lifetime(requests.join(repeats, "file_id", "left_anti"), lifetimes)

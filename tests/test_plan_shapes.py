@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
 from logtally.operators.client_features import client_features
 from logtally.operators.parse import add_ontology_path, parse_records
-from logtally.plans import files, usage
+from logtally.plans import caching, files, usage
 from logtally.sources import tables
 from tests.conftest import data_dir
 
@@ -57,3 +61,17 @@ def test_distinct_lines_are_counted_without_shuffling_them(spark):
 
     plan = file_line_stats(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert not any("line_no" in x for x in plan.splitlines() if "hashpartitioning" in x)
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10MB"])
+def test_cached_requests_are_shuffled_by_file_and_by_target_only(spark, threshold):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        plan = _plan(caching.cache_savings(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    keys = [re.sub(r"#\d+L?", "", k) for k in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)]
+    assert [k for k in keys if "target" in k or "line_no" in k] == ["target"]
+    assert not any("HashAggregate" in line and "line_no" in line for line in plan.splitlines())  # no table of all lines in memory
+    assert keys.count("file_id") == (2 if threshold == "-1" else 1)  # a join without broadcast also shuffles the repeated files

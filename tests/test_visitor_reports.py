@@ -105,6 +105,15 @@ def test_a_popular_target_is_replayed_over_many_frames(spark):
     assert got == _cached(rows, (1, 60, 5000))
 
 
+def test_copies_are_dropped_and_one_second_is_replayed_in_order_of_file_and_line(spark):
+    rng = random.Random(8)
+    rows = [(rng.choice([None, 1, 2, 3]), i, rng.choice([None, "", "/a", "/b"]), rng.randrange(1000, 1040), rng.choice([None, 0, 7, 100, 3000])) for i in range(400)]
+    requests = spark.createDataFrame(rows, "file_id long, line_no int, target string, ts long, size long")
+    got = {tuple(r)[:3]: list(r)[3:] for r in caching.savings_by_lifetime(requests.union(requests.limit(50)), (1, 5, 60)).collect()}
+    rows.sort(key=lambda r: (r[3], r[0] or 0, r[1]))
+    assert got == _cached([(ts, target, size) for _, _, target, ts, size in rows], (1, 5, 60))
+
+
 def _paths(rows, least=2):
     """Paths of each session, found by walking through every client's requests."""
     sessions, last = [], {}
